@@ -345,3 +345,49 @@ def delayed_releases(
 def use_rocksdb(spark) -> None:
     """Select the RocksDB state store, which the stateful delivery operator requires."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
+# ---------------------------------------------------------------- observing a running job
+
+
+def record_updates(frame: DataFrame, checkpoint: str, log_path: str, output_mode: str = "update") -> DataFrame:
+    """Run a streaming aggregation to the end of its input and return every row it emitted, with the
+    micro-batch id that emitted it."""
+    start(frame, checkpoint, output_mode, each_batch=append_batches(log_path)).awaitTermination()
+    return frame.sparkSession.read.parquet(log_path)
+
+
+def watermark_acceptance(
+    source: DataFrame,
+    checkpoint: str,
+    log_path: str,
+    size: str = "1 minute",
+    grace: str = "1 second",
+) -> DataFrame:
+    """Which records a windowed aggregation under a watermark of `grace` accepted or dropped.
+
+    The records of each micro-batch are logged as they arrive, and the watermark the batch ran with
+    is read from the query's progress. A windowed aggregation drops a row when its window has ended
+    at or before that watermark. Returns partition, offset, ts, window_end, batch_id, watermark and
+    accepted.
+    """
+    spark = source.sparkSession
+    window = F.window("ts", size)
+    rows = source.withWatermark("ts", grace).select(
+        "partition", "offset", "ts", window.end.alias("window_end")
+    )
+    query = start(rows, checkpoint, "append", each_batch=append_batches(log_path))
+    query.awaitTermination()
+    marks = [
+        (int(p["batchId"]), p["eventTime"].get("watermark"))
+        for p in query.recentProgress
+        if p.get("numInputRows", 0) > 0
+    ]
+    watermarks = spark.createDataFrame(marks, "batch_id long, wm string").select(
+        "batch_id", F.to_timestamp("wm").alias("watermark")
+    )
+    logged = spark.read.parquet(log_path)
+    joined = logged.join(F.broadcast(watermarks), "batch_id", "left")
+    return joined.withColumn(
+        "accepted", F.col("watermark").isNull() | (F.col("window_end") > F.col("watermark"))
+    )
