@@ -16,12 +16,14 @@ from busline.functions.time import parse_due_time
 from busline.operators.records import dedupe_records
 
 
-def decoded_requests(requests: DataFrame) -> DataFrame:
-    """Delivery requests without copies, with the decoded fields, `is_object` and `due_at`.
+def decoded_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Delivery requests with the decoded fields, `is_object` and `due_at`, without copies unless
+    `dedupe` is off (for callers that drop copies themselves or are not affected by them).
 
     Each value is parsed once; every later step reads the parsed columns.
     """
-    parsed = dedupe_records(requests).withColumn("_d", decode_delivery(F.col("value")))
+    unique = dedupe_records(requests) if dedupe else requests
+    parsed = unique.withColumn("_d", decode_delivery(F.col("value")))
     return parsed.select(
         "key",
         "value",
@@ -48,9 +50,10 @@ def request_reject_reason(decoded: DataFrame) -> Column:
     )
 
 
-def accepted_versions(requests: DataFrame) -> DataFrame:
+def accepted_versions(requests: DataFrame, dedupe: bool = True) -> DataFrame:
     """Requests that are one JSON object with a uuid: the versions a delayed-delivery job holds."""
-    return decoded_requests(requests).where(F.col("is_object") & F.col("uuid").isNotNull())
+    decoded = decoded_requests(requests, dedupe)
+    return decoded.where(F.col("is_object") & F.col("uuid").isNotNull())
 
 
 def decoded_batches(batches: DataFrame) -> DataFrame:

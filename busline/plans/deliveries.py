@@ -149,7 +149,7 @@ def queue_window_counts(
 
 def outcomes(requests: DataFrame, as_of: Column) -> DataFrame:
     """Every accepted version with its outcome at `as_of`."""
-    return version_outcomes(accepted_versions(requests), as_of)
+    return version_outcomes(accepted_versions(requests, dedupe=False), as_of)
 
 
 def delayed_releases(requests: DataFrame, as_of: Column) -> DataFrame:
@@ -218,7 +218,7 @@ def backlog_hourly(requests: DataFrame, first_hour: Column, last_hour: Column) -
     those steps per queue in hour order gives the backlog; each constant stretch is then spread over
     the hours it covers. Work grows with versions and output rows, not with versions x hours.
     """
-    spans = held_intervals(accepted_versions(requests))
+    spans = held_intervals(accepted_versions(requests, dedupe=False))
     starts = spans.select("queue", utc_hour_ceil(F.col("held_from")).alias("hour"), F.lit(1).alias("d"))
     ends = spans.where(F.col("held_until").isNotNull()).select(
         "queue", utc_hour_ceil(F.col("held_until")).alias("hour"), F.lit(-1).alias("d")
@@ -294,8 +294,8 @@ def overdue_on_arrival(requests: DataFrame) -> DataFrame:
 
 
 def distinct_uuids_daily(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct uuids per queue and UTC day (HyperLogLog++)."""
-    decoded = decoded_requests(requests).where(
+    """Estimated distinct uuids per queue and UTC day (HyperLogLog++); copies cannot change it."""
+    decoded = decoded_requests(requests, dedupe=False).where(
         F.col("is_object") & F.col("uuid").isNotNull() & F.col("queue").isNotNull()
     )
     return decoded.groupBy("queue", utc_day(F.col("ts")).alias("day")).agg(
