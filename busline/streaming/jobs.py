@@ -357,37 +357,45 @@ def record_updates(frame: DataFrame, checkpoint: str, log_path: str, output_mode
     return frame.sparkSession.read.parquet(log_path)
 
 
+def accepted_offsets(source: DataFrame, size: str = "1 minute", grace: str = "1 second") -> DataFrame:
+    """A windowed aggregation under a watermark of `grace` that keeps the offsets it aggregated,
+    per topic partition and window (update mode)."""
+    return (
+        source.withWatermark("ts", grace)
+        .groupBy("partition", F.window("ts", size).alias("w"))
+        .agg(F.collect_list("offset").alias("offsets"))
+        .select("partition", F.col("w.end").alias("window_end"), "offsets")
+    )
+
+
 def watermark_acceptance(
     source: DataFrame,
+    records: DataFrame,
     checkpoint: str,
     log_path: str,
     size: str = "1 minute",
     grace: str = "1 second",
 ) -> DataFrame:
-    """Which records a windowed aggregation under a watermark of `grace` accepted or dropped.
+    """Which records a running windowed aggregation under a watermark actually accepted.
 
-    The records of each micro-batch are logged as they arrive, and the watermark the batch ran with
-    is read from the query's progress. A windowed aggregation drops a row when its window has ended
-    at or before that watermark. Returns partition, offset, ts, window_end, batch_id, watermark and
-    accepted.
+    Spark only promises to keep records within the watermark delay; older ones may or may not be
+    dropped, depending on micro-batch boundaries. So acceptance is observed, not predicted: the
+    aggregation keeps the offsets it aggregated, every update is logged, and each input record
+    (`records`, the same data as a table) is matched against them. Returns partition, offset, ts,
+    window_end, accepted, and the first micro-batch whose output held the record.
     """
-    spark = source.sparkSession
-    window = F.window("ts", size)
-    rows = source.withWatermark("ts", grace).select(
-        "partition", "offset", "ts", window.end.alias("window_end")
+    log = record_updates(accepted_offsets(source, size, grace), checkpoint, log_path)
+    seen = (
+        log.select("partition", F.explode("offsets").alias("offset"), "batch_id")
+        .groupBy("partition", "offset")
+        .agg(F.min("batch_id").alias("accepted_in_batch"))
     )
-    query = start(rows, checkpoint, "append", each_batch=append_batches(log_path))
-    query.awaitTermination()
-    marks = [
-        (int(p["batchId"]), p["eventTime"].get("watermark"))
-        for p in query.recentProgress
-        if p.get("numInputRows", 0) > 0
-    ]
-    watermarks = spark.createDataFrame(marks, "batch_id long, wm string").select(
-        "batch_id", F.to_timestamp("wm").alias("watermark")
-    )
-    logged = spark.read.parquet(log_path)
-    joined = logged.join(F.broadcast(watermarks), "batch_id", "left")
-    return joined.withColumn(
-        "accepted", F.col("watermark").isNull() | (F.col("window_end") > F.col("watermark"))
+    unique = records.select("partition", "offset", "ts").distinct()
+    return unique.join(seen, ["partition", "offset"], "left").select(
+        "partition",
+        "offset",
+        "ts",
+        F.window("ts", size).end.alias("window_end"),
+        F.col("accepted_in_batch").isNotNull().alias("accepted"),
+        "accepted_in_batch",
     )
