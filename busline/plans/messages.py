@@ -340,7 +340,9 @@ def heavy_messages(messages: DataFrame, share: float = 0.01) -> DataFrame:
     Counts are exact, which is within any error bound the approximate report allows.
     """
     counts = _daily_counts(messages)
-    totals = counts.groupBy("day").agg(F.sum("records").alias("_n"))
+    # One row per UTC day of the input: bounded by the time span, so it always fits a broadcast and
+    # the (day, text) counts are never shuffled by day.
+    totals = F.broadcast(counts.groupBy("day").agg(F.sum("records").alias("_n")))
     return (
         counts.join(totals, "day")
         .where(F.col("records") >= F.col("_n") * F.lit(share))
