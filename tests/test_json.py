@@ -110,3 +110,11 @@ def test_windowed_key_round_trip(spark):
     ).collect()
     assert tuple(back[0]["k"]) == ("q", at(60), at(180))
     assert tuple(back[1]["k"]) == (None, None, None)
+
+
+def test_filter_whole_batches(spark):
+    df = envelope(spark, in_order([(v, i) for i, v in enumerate(BATCHES)]))
+    kept = batches.filter_batches(df, lambda items: F.exists(items, lambda d: d["uuid"] == "b"))
+    assert [r["offset"] for r in kept.collect()] == [3]
+    empty = batches.filter_batches(df, lambda items: F.size(items) == 0)
+    assert [r["offset"] for r in empty.collect()] == [0]
