@@ -56,3 +56,48 @@ def test_quarantine_or_fail(spark, scratch_dir):
     assert spark.read.parquet(path).count() == 1
     with pytest.raises(Exception, match="rejected record"):
         outputs.write_quarantine(rejects, path, fail=True)
+
+
+def test_log_and_delivery_batch_runners_publish_and_set_aside(spark, scratch_dir):
+    log_rows = in_order([('{"message":"x"}', 1), ("plain", 2), (None, 3), ('{"message":"x"}', 4)])
+    logs = os.path.join(scratch_dir, "logs")
+    write_batches(spark, logs, [log_rows])
+    out, rej = os.path.join(scratch_dir, "log-out"), os.path.join(scratch_dir, "log-rej")
+    for q in runners.log_batches(source(spark, logs), out, rej, os.path.join(scratch_dir, "ck1")):
+        q.awaitTermination(120)
+    published = spark.read.parquet(out).collect()
+    assert [json.loads(r["value"]) for r in published] == [[{"message": "x"}, {"message": "x"}]]
+    assert json.loads(published[0]["key"])["key"] == '{"message":"x"}'
+    assert sorted(r["reason"] for r in spark.read.parquet(rej).collect()) == ["not_object", "null_value"]
+
+    def req(uuid, queue):
+        body = {"uuid": uuid, "time": "2024-01-01T00:01:00"}
+        if queue:
+            body["queue"] = queue
+        return json.dumps(body)
+
+    req_rows = in_order([(req("u1", "q"), 1), (req("u2", None), 2), ("oops", 3), (req("u3", "q"), 4)])
+    reqs = os.path.join(scratch_dir, "reqs")
+    write_batches(spark, reqs, [req_rows])
+    out, rej = os.path.join(scratch_dir, "b-out"), os.path.join(scratch_dir, "b-rej")
+    for q in runners.delivery_batches(source(spark, reqs), out, rej, os.path.join(scratch_dir, "ck2")):
+        q.awaitTermination(120)
+    batches_out = sorted((json.loads(r["key"])["window_start"], [d["uuid"] for d in json.loads(r["value"])])
+                         for r in spark.read.parquet(out).collect())
+    assert batches_out == [("2023-12-31T23:59:00.000Z", ["u1", "u3"]), ("2024-01-01T00:00:00.000Z", ["u1", "u3"])]
+    assert sorted(r["reason"] for r in spark.read.parquet(rej).collect()) == ["missing_queue", "not_object"]
+
+
+def test_delayed_delivery_runner_writes_json_keyed_by_uuid(spark, scratch_dir):
+    def req(uuid, due):
+        return json.dumps({"uuid": uuid, "queue": "q", "time": at(due).strftime("%Y-%m-%dT%H:%M:%S")})
+
+    rows = [(None, req("a", 3), 1, 0, 0), (None, "oops", 2, 0, 1), (None, req("z", 9999), 500, 0, 2)]
+    write_batches(spark, scratch_dir, [rows[:2], rows[2:], []])
+    out, rej = os.path.join(scratch_dir, "rel"), os.path.join(scratch_dir, "rej")
+    for q in runners.delayed_delivery(source(spark, scratch_dir), out, rej,
+                                      os.path.join(scratch_dir, "ck"), event_time=True):
+        q.awaitTermination(180)
+    released = spark.read.json(out).collect()
+    assert [(r["key"], json.loads(r["value"])["uuid"]) for r in released] == [("a", "a")]
+    assert [r["reason"] for r in spark.read.parquet(rej).collect()] == ["not_object"]
