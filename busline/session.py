@@ -26,5 +26,8 @@ def build_session(master: str | None = None, app_name: str = "busline", **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder named by `spark.checkpoint.dir`, if the session sets one."""
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext._jsc.sc().getCheckpointDir().getOrElse(None)
+    """The shared folder the cluster names for checkpoints (`spark.checkpoint.dir`), if any.
+
+    Streaming checkpoints and derived tables belong there, never in a machine-local folder.
+    """
+    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
