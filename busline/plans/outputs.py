@@ -11,8 +11,8 @@ from busline.plans.topics import dedupe_topics
 
 
 def write_results(results: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> None:
-    """Write a result table, replacing what the folder held."""
-    writer = results.write.mode("overwrite").format(fmt)
+    """Write a result table to a new folder; an existing folder is an error, never replaced."""
+    writer = results.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -28,7 +28,7 @@ def write_quarantine(rejects: DataFrame, path: str, fail: bool = False) -> None:
 
 def write_deduped_topics(topics: DataFrame, root: str) -> None:
     """One folder per topic holding exactly one copy of each record (envelope columns)."""
-    dedupe_topics(topics).write.mode("overwrite").partitionBy("topic").parquet(root)
+    dedupe_topics(topics).write.mode("errorifexists").partitionBy("topic").parquet(root)
 
 
 def compact_into(
@@ -38,14 +38,14 @@ def compact_into(
 
     Rows of the current table compete with the new records for each (partition, key): the largest
     offset wins and a null value deletes the key. The result goes to a new folder, so a reader of
-    the current table is never disturbed.
+    the current table is never disturbed and nothing is deleted.
     """
     records = new_records.select("key", "value", "ts", "partition", "offset")
     if current_path is not None:
         current = spark.read.parquet(current_path).select("key", "value", "ts", "partition", "offset")
         records = current.unionByName(records)
     table = compact_latest(records)
-    table.write.mode("overwrite").parquet(out_path)
+    table.write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 

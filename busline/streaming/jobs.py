@@ -67,16 +67,25 @@ def per_row(action: Callable[[Row], None]) -> Callable[[DataFrame, int], None]:
     return run
 
 
+def committed(spark, path: str) -> bool:
+    """True when a Spark write to `path` has committed (its _SUCCESS marker exists)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def append_batches(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """A foreachBatch writer that stores each micro-batch under its batch id.
 
-    A batch replayed after a restart overwrites its own folder, so output is not repeated.
+    A batch replayed after a restart finds its folder already committed and is skipped, so output
+    is neither lost nor repeated, and nothing is deleted. An attempt that died before committing
+    left only temporary files, which readers ignore.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").format(fmt).save(
-            f"{path.rstrip('/')}/batch_id={batch_id}"
-        )
+        target = f"{path.rstrip('/')}/batch_id={batch_id}"
+        if committed(batch.sparkSession, target):
+            return
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").format(fmt).save(target)
 
     return run
 

@@ -101,3 +101,14 @@ def test_delayed_delivery_runner_writes_json_keyed_by_uuid(spark, scratch_dir):
     released = spark.read.json(out).collect()
     assert [(r["key"], json.loads(r["value"])["uuid"]) for r in released] == [("a", "a")]
     assert [r["reason"] for r in spark.read.parquet(rej).collect()] == ["not_object"]
+
+
+def test_replayed_micro_batch_is_not_written_twice(spark, scratch_dir):
+    from busline.streaming.jobs import append_batches
+
+    writer = append_batches(os.path.join(scratch_dir, "log"))
+    batch = spark.createDataFrame([("a", 1)], "k string, n int")
+    writer(batch, 0)
+    writer(batch, 0)
+    writer(batch, 1)
+    assert spark.read.parquet(os.path.join(scratch_dir, "log")).count() == 2
