@@ -29,6 +29,7 @@ from busline.functions.json import (
     windowed_key,
 )
 from busline.functions.time import parse_due_time
+from busline.operators.lateness import expired, with_stream_time
 from busline.plans.messages import PROCESSED_SUFFIX, print_line
 from busline.streaming.delay import RELEASED, DelayedDelivery
 
@@ -391,7 +392,8 @@ def watermark_acceptance(
     dropped, depending on micro-batch boundaries. So acceptance is observed, not predicted: the
     aggregation keeps the offsets it aggregated, every update is logged, and each input record
     (`records`, the same data as a table) is matched against them. Returns partition, offset, ts,
-    window_end, accepted, and the first micro-batch whose output held the record.
+    window_end, stream_time, late (the table rule: window end + grace <= stream time), accepted, and
+    the first micro-batch whose output held the record.
     """
     log = record_updates(accepted_offsets(source, size, grace), checkpoint, log_path)
     seen = (
@@ -399,12 +401,15 @@ def watermark_acceptance(
         .groupBy("partition", "offset")
         .agg(F.min("batch_id").alias("accepted_in_batch"))
     )
-    unique = records.select("partition", "offset", "ts").distinct()
-    return unique.join(seen, ["partition", "offset"], "left").select(
+    timed = with_stream_time(records.select("partition", "offset", "ts"))
+    window_end = F.window("ts", size).end
+    return timed.join(seen, ["partition", "offset"], "left").select(
         "partition",
         "offset",
         "ts",
-        F.window("ts", size).end.alias("window_end"),
+        window_end.alias("window_end"),
+        "stream_time",
+        expired(window_end, F.col("stream_time"), grace).alias("late"),
         F.col("accepted_in_batch").isNotNull().alias("accepted"),
         "accepted_in_batch",
     )

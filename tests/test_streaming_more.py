@@ -65,3 +65,14 @@ def test_watermark_acceptance_agrees_with_dropped_rows(spark, scratch_dir):
     )
     assert spark_dropped == len(dropped)
     assert (0, 0) not in dropped and (0, 1) not in dropped
+
+
+def test_acceptance_report_carries_the_table_rule(spark, scratch_dir):
+    rows = in_order([("a", 100), ("a", 200), ("a", 50), ("a", 250)])
+    write_batches(spark, scratch_dir, [rows[:2], rows[2:]])
+    report = jobs.watermark_acceptance(
+        source(spark, scratch_dir), envelope(spark, rows), os.path.join(scratch_dir, "ck"),
+        os.path.join(scratch_dir, "log"), "1 minute", "1 second",
+    )
+    late = {r["offset"]: r["late"] for r in report.collect()}
+    assert late == {0: False, 1: False, 2: True, 3: False}
