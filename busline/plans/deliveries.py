@@ -76,10 +76,13 @@ def fail_on_reject(rejects: DataFrame) -> DataFrame:
 
 def reject_rates_hourly(requests: DataFrame) -> DataFrame:
     """Per UTC hour: records, rejected records and their share."""
-    decoded = decoded_requests(requests)
-    rejected = request_reject_reason(decoded).isNotNull()
+    decoded = decoded_requests(requests, dedupe=False)
+    flagged = decoded.select(
+        "ts", "partition", "offset", request_reject_reason(decoded).isNotNull().alias("_rejected")
+    ).distinct()
+    rejected = F.col("_rejected")
     return (
-        decoded.groupBy(utc_hour(F.col("ts")).alias("hour"))
+        flagged.groupBy(utc_hour(F.col("ts")).alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.count(F.when(rejected, 1)).alias("rejected"),
@@ -99,7 +102,8 @@ def canonical_json(requests: DataFrame) -> DataFrame:
 
 
 def _queued(requests: DataFrame) -> DataFrame:
-    decoded = decoded_requests(requests)
+    # The stream-time scan drops copies itself, so the raw rows are not de-duplicated first.
+    decoded = decoded_requests(requests, dedupe=False)
     accepted = F.col("is_object") & F.col("queue").isNotNull()
     return with_stream_time(
         decoded.select(
@@ -246,9 +250,19 @@ def backlog_hourly(requests: DataFrame, first_hour: Column, last_hour: Column) -
     )
 
 
+def _narrow_versions(requests: DataFrame, *fields: str) -> DataFrame:
+    """Accepted versions reduced to their id, arrival and the given fields, without copies.
+
+    Values are parsed first and only the narrow columns are de-duplicated, so the raw payloads
+    (contexts can be tens of kilobytes) never cross a shuffle.
+    """
+    versions = accepted_versions(requests, dedupe=False)
+    return versions.select("uuid", "ts", "partition", "offset", *fields).distinct()
+
+
 def rescheduled(requests: DataFrame) -> DataFrame:
     """Uuids sent more than once: versions, first and last arrival and time text, partitions."""
-    versions = accepted_versions(requests)
+    versions = _narrow_versions(requests, "time")
     order = arrival_key()
     return (
         versions.groupBy("uuid")
@@ -266,7 +280,7 @@ def rescheduled(requests: DataFrame) -> DataFrame:
 
 def history(requests: DataFrame) -> DataFrame:
     """The full version history of each uuid, in arrival order."""
-    versions = accepted_versions(requests)
+    versions = _narrow_versions(requests, "queue", "time")
     entry = F.struct("ts", "partition", "offset", "queue", "time")
     grouped = versions.groupBy("uuid").agg(ordered_collect(entry).alias("versions"))
     last = F.element_at(F.col("versions"), -1)
@@ -281,8 +295,11 @@ def history(requests: DataFrame) -> DataFrame:
 
 def overdue_on_arrival(requests: DataFrame) -> DataFrame:
     """Per queue and UTC day: requests, unparseable due times, overdue arrivals, worst overdue."""
-    decoded = decoded_requests(requests).where(
-        F.col("is_object") & F.col("uuid").isNotNull() & F.col("queue").isNotNull()
+    decoded = (
+        decoded_requests(requests, dedupe=False)
+        .where(F.col("is_object") & F.col("uuid").isNotNull() & F.col("queue").isNotNull())
+        .select("queue", "ts", "partition", "offset", "due_at")
+        .distinct()
     )
     overdue = F.col("due_at") < F.col("ts")
     return decoded.groupBy("queue", utc_day(F.col("ts")).alias("day")).agg(
