@@ -56,9 +56,10 @@ def accepted_versions(requests: DataFrame, dedupe: bool = True) -> DataFrame:
     return decoded.where(F.col("is_object") & F.col("uuid").isNotNull())
 
 
-def decoded_batches(batches: DataFrame) -> DataFrame:
-    """Batch records without copies, with `items` (array of deliveries, null when unreadable)."""
-    unique = dedupe_records(batches)
+def decoded_batches(batches: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Batch records with `items` (array of deliveries, null when unreadable), without copies
+    unless `dedupe` is off (for callers that remove copies on narrower columns later)."""
+    unique = dedupe_records(batches) if dedupe else batches
     return unique.select(
         F.col("key").alias("batch_key"),
         "value",
