@@ -27,12 +27,20 @@ def dedupe_records(records: DataFrame, max_copied: int = COPIED_IDS_BROADCAST_RO
     `max_copied` of them they are broadcast; records with other ids pass through untouched and only
     the copied records are de-duplicated. With more copied ids than that, a whole-row distinct (a
     hash aggregate with a map-side partial step) does the job.
+
+    The copied ids are cached when counted (at most `max_copied` narrow rows), so the check and the
+    join read them once; a lost executor recomputes them from the scan.
     """
     ids = [c for c in ("topic",) + RECORD_ID if c in records.columns]
     copied = (
-        records.groupBy(*ids).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*ids)
+        records.groupBy(*ids)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select(*ids)
+        .cache()
     )
     if copied.limit(max_copied + 1).count() > max_copied:
+        copied.unpersist()
         return records.distinct()
     copied = F.broadcast(copied)
     columns = records.columns
