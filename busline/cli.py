@@ -32,12 +32,14 @@ JOBS = {
     "heavy_messages": messages.approx_heavy_messages,
     "distinct_messages_hourly": messages.approx_distinct_messages_hourly,
     "producer_window_stats": messages.producer_window_stats,
+    "window_alert_messages": messages.window_alert_messages_10m,
     "decode_delivery_requests": deliveries.decode_delivery_requests,
     "rejected_delivery_requests": deliveries.rejected_delivery_requests,
     "request_reject_rates_hourly": deliveries.request_reject_rates_hourly,
     "canonical_delivery_json": deliveries.canonical_delivery_json,
     "delivery_batches_by_queue": deliveries.delivery_batches_by_queue,
     "queue_window_counts": deliveries.queue_window_counts_2m,
+    "delivery_batch_items": deliveries.delivery_batch_items,
     "delayed_delivery": deliveries.delayed_delivery,
     "delivery_outcomes": deliveries.delivery_outcomes_job,
     "pending_backlog": deliveries.pending_backlog,

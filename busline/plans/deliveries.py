@@ -22,6 +22,7 @@ from busline.operators.deliveries import (
 )
 from busline.operators.lateness import with_stream_time
 from busline.operators.records import arrival_key, ordered_collect
+from busline.operators.sequences import with_positions
 from busline.operators.windows import assign_windows
 from busline.sources.topics import read_topic
 
@@ -138,6 +139,30 @@ def queue_batches(
     )
 
 
+def queue_batch_items(
+    requests: DataFrame, size: str = "2 minutes", slide: str = "1 minute", grace=None
+) -> DataFrame:
+    """The batches of `queue_batches` in long form: one row per delivery of each queue and window,
+    with its 1-based position in arrival order, under the batch's windowed key.
+
+    A hot queue's batch is numbered by many tasks instead of being collected into one row.
+    """
+    kept = assign_windows(_queued(requests), size, slide, grace).where(F.col("queue").isNotNull())
+    numbered = with_positions(kept, ["queue", "window_start"])
+    return numbered.select(
+        "queue",
+        "window_start",
+        "window_end",
+        "position",
+        windowed_key(F.col("queue"), F.col("window_start"), F.col("window_end")).alias("window_key"),
+        "item.uuid",
+        "item.context",
+        "item.time",
+        "partition",
+        "offset",
+    )
+
+
 def queue_window_counts(
     requests: DataFrame, size: str = "2 minutes", slide: str = "1 minute", grace=None
 ) -> DataFrame:
@@ -348,6 +373,11 @@ def delivery_batches_by_queue(spark: SparkSession, folder: str) -> DataFrame:
     return queue_batches(_requests(spark, folder))
 
 
+def delivery_batch_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries of each queue's 2-minute windows (every minute), one row each with position."""
+    return queue_batch_items(_requests(spark, folder))
+
+
 def queue_window_counts_2m(spark: SparkSession, folder: str) -> DataFrame:
     """Requests counted per queue in 2-minute windows every minute."""
     return queue_window_counts(_requests(spark, folder))

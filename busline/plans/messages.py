@@ -16,7 +16,7 @@ from busline.functions.json import decode_log_entry, encode_json, is_object, win
 from busline.functions.time import duration_us, epoch_millis, utc_day, utc_hour
 from busline.operators.lateness import expired, with_stream_time
 from busline.operators.records import ARRIVAL_ORDER, dedupe_records, ordered_collect
-from busline.operators.sequences import sessionize
+from busline.operators.sequences import sessionize, with_positions
 from busline.operators.windows import assign_windows, closed_by, default_grace, largest_ts
 from busline.sources.topics import read_topic
 
@@ -246,6 +246,25 @@ def window_alerts(messages: DataFrame, size: str = "10 minutes", grace="10 minut
     return grouped.where(closed_by(F.col("window_end"), grace, largest_ts(messages)))
 
 
+def window_alert_messages(
+    messages: DataFrame, size: str = "10 minutes", grace="10 minutes"
+) -> DataFrame:
+    """The alerts of `window_alerts` in long form: one row per message of each closed producer
+    window, with its 1-based position in arrival order.
+
+    Nothing is collected into one row, so a producer sending a large share of all messages is
+    handled by many tasks; collecting the rows of one window by position gives its message list.
+    """
+    records = with_stream_time(messages.select("key", "value", "ts", "partition", "offset"))
+    kept = assign_windows(records.where(F.col("key").isNotNull()), size, None, grace)
+    closed = kept.where(closed_by(F.col("window_end"), grace, largest_ts(messages)))
+    numbered = with_positions(closed, ["key", "window_start"])
+    return numbered.select(
+        "key", "window_start", "window_end", "position", F.col("value").alias("message"),
+        "partition", "offset",
+    )
+
+
 def window_fold(
     messages: DataFrame,
     key: str,
@@ -457,6 +476,11 @@ def approx_distinct_messages_hourly(spark: SparkSession, folder: str) -> DataFra
     return distinct_messages_hourly(_messages(spark, folder))
 
 
+def window_alert_messages_10m(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages of each closed producer window (10 minutes, 10-minute grace), one row each."""
+    return window_alert_messages(_messages(spark, folder), "10 minutes", "10 minutes")
+
+
 def producer_window_stats(spark: SparkSession, folder: str) -> DataFrame:
     """A caller-defined fold per producer and 1-minute window: record count, total characters of
     the values and the longest value, folded in arrival order."""
