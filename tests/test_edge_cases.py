@@ -73,6 +73,7 @@ def test_sessions_bridge_and_gap(spark):
         ]
 
 
+# Deliveries below are made up for the tests.
 def delivery(uuid, queue, due):
     body = {"queue": queue, "time": due}
     if uuid is not None:

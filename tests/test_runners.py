@@ -1,4 +1,6 @@
-"""Runnable jobs: side outputs, write-once results, compaction upserts and quarantine."""
+"""Runnable jobs: side outputs, write-once results, compaction upserts and quarantine.
+All payloads in these tests are made up.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,6 @@
-"""Streaming forms: restart from a checkpoint, stream equals table, final emission, delayed delivery."""
+"""Streaming forms: restart from a checkpoint, stream equals table, final emission, delayed delivery.
+All payloads in these tests are made up.
+"""
 
 from __future__ import annotations
 

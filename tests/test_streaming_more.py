@@ -1,4 +1,6 @@
-"""More streaming forms: batches per queue, per-producer windows and watermark acceptance."""
+"""More streaming forms: batches per queue, per-producer windows and watermark acceptance.
+All payloads in these tests are made up.
+"""
 
 from __future__ import annotations
 
