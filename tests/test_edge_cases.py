@@ -153,3 +153,18 @@ def test_backlog_hourly_counts_held_uuids(spark):
 
 def test_as_of_literal_is_utc():
     assert utc_instant("2024-03-08 00:00:00") is not None
+
+
+def test_kafka_starting_offsets_from_commits(spark):
+    from busline.plans.topics import kafka_starting_offsets
+
+    commits = spark.createDataFrame(
+        [
+            ("app", "t", 0, 5, at(1)),
+            ("app", "t", 0, 9, at(2)),
+            ("app", "t", 1, -1, at(1)),
+            ("other", "t", 0, 100, at(3)),
+        ],
+        "application_id string, topic string, partition int, offset long, committed_at timestamp",
+    )
+    assert json.loads(kafka_starting_offsets(commits, "app", "t")) == {"t": {"0": 9, "1": -2}}
