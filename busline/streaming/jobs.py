@@ -45,18 +45,34 @@ def start(
     each_batch: Callable[[DataFrame, int], None] | None = None,
     available_now: bool = True,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start a streaming query with a checkpoint; `each_batch` writes through foreachBatch."""
+    """Start a streaming query with a checkpoint; `each_batch` writes through foreachBatch.
+
+    `state_partitions` fixes the number of shuffle and state-store partitions of a new query (a
+    query keeps the number it started with in its checkpoint). It is applied to the query's own
+    copy of the session settings, taken at start, and the session's value is restored afterwards.
+    """
     writer = frame.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
     if each_batch is not None:
-        return writer.foreachBatch(each_batch).start()
-    if path is None:
-        return writer.format(fmt).start()
-    return writer.format(fmt).start(path)
+        writer = writer.foreachBatch(each_batch)
+    elif path is None:
+        writer = writer.format(fmt)
+    else:
+        writer = writer.format(fmt).option("path", path)
+    if state_partitions is None:
+        return writer.start()
+    conf = frame.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def per_row(action: Callable[[Row], None]) -> Callable[[DataFrame, int], None]:
@@ -360,10 +376,19 @@ def use_rocksdb(spark) -> None:
 # ---------------------------------------------------------------- observing a running job
 
 
-def record_updates(frame: DataFrame, checkpoint: str, log_path: str, output_mode: str = "update") -> DataFrame:
+def record_updates(
+    frame: DataFrame,
+    checkpoint: str,
+    log_path: str,
+    output_mode: str = "update",
+    state_partitions: int | None = None,
+) -> DataFrame:
     """Run a streaming aggregation to the end of its input and return every row it emitted, with the
     micro-batch id that emitted it."""
-    start(frame, checkpoint, output_mode, each_batch=append_batches(log_path)).awaitTermination()
+    start(
+        frame, checkpoint, output_mode, each_batch=append_batches(log_path),
+        state_partitions=state_partitions,
+    ).awaitTermination()
     return frame.sparkSession.read.parquet(log_path)
 
 
@@ -385,6 +410,7 @@ def watermark_acceptance(
     log_path: str,
     size: str = "1 minute",
     grace: str = "1 second",
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Which records a running windowed aggregation under a watermark actually accepted.
 
@@ -395,7 +421,9 @@ def watermark_acceptance(
     window_end, stream_time, late (the table rule: window end + grace <= stream time), accepted, and
     the first micro-batch whose output held the record.
     """
-    log = record_updates(accepted_offsets(source, size, grace), checkpoint, log_path)
+    log = record_updates(
+        accepted_offsets(source, size, grace), checkpoint, log_path, state_partitions=state_partitions
+    )
     seen = (
         log.select("partition", F.explode("offsets").alias("offset"), "batch_id")
         .groupBy("partition", "offset")
