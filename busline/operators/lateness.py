@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from busline.functions.time import duration_us
+from busline.operators.records import dedupe_records
 
 # Offsets per bucket of the stream-time scan.
 OFFSET_BUCKET = 1 << 16
@@ -33,24 +34,21 @@ def with_stream_time(
     example ("topic", "partition") on a union of topics.
     """
     part = list(partition_cols)
+    # Copies share their bucket, so they are removed before the scan: otherwise one record copied
+    # very often would make one task hold all of its copies.
+    unique_records = dedupe_records(records)
     bucket = F.expr(f"`offset` div {int(bucket_size)}")
-    tagged = records.withColumn("_bucket", bucket)
+    tagged = unique_records.withColumn("_bucket", bucket)
     in_bucket = Window.partitionBy(*part, "_bucket").orderBy("offset")
-    previous_offset = F.lag("offset").over(in_bucket)
-    unique = (
-        tagged.withColumn("_prev_offset", previous_offset)
-        .where(F.col("_prev_offset").isNull() | (F.col("_prev_offset") != F.col("offset")))
-        .drop("_prev_offset")
-        .withColumn(
-            "_local_max",
-            F.max("ts").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)),
-        )
+    unique = tagged.withColumn(
+        "_local_max", F.max("ts").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1))
     )
     earlier = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
     bucket_max = (
-        tagged.groupBy(*part, "_bucket")
+        records.withColumn("_bucket", bucket)
+        .groupBy(*part, "_bucket")
         .agg(F.max("ts").alias("_bucket_max"))
         .select(*part, "_bucket", F.max("_bucket_max").over(earlier).alias("_prior_max"))
     )

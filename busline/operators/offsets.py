@@ -50,7 +50,10 @@ def offset_gaps(ids: DataFrame, partition_cols=("topic", "partition"), bucket_si
     so no task holds a whole partition.
     """
     part = list(partition_cols)
-    tagged = ids.select(*part, "offset").withColumn("_bucket", F.expr(f"`offset` div {bucket_size}"))
+    # Copies are dropped first (a narrow distinct whose map-side step collapses them), so a record
+    # copied very often cannot fill one bucket's task.
+    unique = ids.select(*part, "offset").distinct()
+    tagged = unique.withColumn("_bucket", F.expr(f"`offset` div {bucket_size}"))
     in_bucket = Window.partitionBy(*part, "_bucket").orderBy("offset")
     local = tagged.withColumn("_next_local", F.lead("offset").over(in_bucket))
     by_bucket = Window.partitionBy(*part).orderBy("_bucket")
