@@ -2,6 +2,9 @@
 
 Differences from the table forms, which follow a running job record by record:
 
+The watermark is declared on the source, before any filter, so every record read advances the
+clock, as in the table rule where all records of a partition count towards its stream time.
+
 - Lateness uses Spark's watermark, which is global and advances between micro-batches, not the
   per-partition stream time; a late record may be accepted if it arrives in the same micro-batch
   as the records that would close its window.
@@ -36,6 +39,17 @@ from busline.streaming.delay import RELEASED, DelayedDelivery
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def keep_after_watermark(frame: DataFrame, condition: Column) -> DataFrame:
+    """Filter rows of a watermarked stream without hiding them from the watermark.
+
+    Spark moves filters that do not read the event-time column below the watermark operator, so the
+    records they drop would never advance the stream's clock. Expressing the condition through the
+    event-time column keeps the filter above the watermark: every record read moves the clock, as
+    in the table rule where all records of a partition count towards its stream time.
+    """
+    return frame.where(F.when(condition, F.col("ts")).isNotNull())
+
+
 def start(
     frame: DataFrame,
     checkpoint: str,
@@ -128,8 +142,7 @@ def value_counts(source: DataFrame, size: str, grace: str, slide: str | None = N
     """Running counts of identical messages per window under a watermark of `grace`."""
     window = F.window("ts", size, slide) if slide else F.window("ts", size)
     return (
-        source.where(F.col("value").isNotNull())
-        .withWatermark("ts", grace)
+        keep_after_watermark(source.withWatermark("ts", grace), F.col("value").isNotNull())
         .groupBy("value", window.alias("w"))
         .agg(F.count(F.lit(1)).alias("count"))
         .select("value", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
@@ -166,7 +179,9 @@ def log_lines(source: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted log lines with `message`, rejected lines with reason)."""
     parsed = source.withColumn("_entry", decode_log_entry(F.col("value")))
     ok = is_object(F.col("_entry"))
-    accepted = parsed.where(ok).withColumn("message", F.col("_entry.message")).drop("_entry")
+    accepted = (
+        keep_after_watermark(parsed, ok).withColumn("message", F.col("_entry.message")).drop("_entry")
+    )
     rejected = parsed.where(~ok | F.col("value").isNull()).select(
         "partition",
         "offset",
@@ -179,10 +194,9 @@ def log_lines(source: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def log_batches(source: DataFrame, size: str = "10 seconds", grace: str = "86390 seconds") -> DataFrame:
     """Growing batches of identical log lines per window, with windowed key and JSON batch."""
-    accepted, _ = log_lines(source)
+    accepted, _ = log_lines(source.withWatermark("ts", grace))
     grouped = (
-        accepted.withWatermark("ts", grace)
-        .groupBy(F.col("value").alias("key"), F.window("ts", size).alias("w"))
+        accepted.groupBy(F.col("value").alias("key"), F.window("ts", size).alias("w"))
         .agg(F.count(F.lit(1)).alias("count"), F.first("message").alias("message"))
     )
     entries = F.array_repeat(F.struct(F.col("message").alias("message")), F.col("count").cast("int"))
@@ -201,8 +215,7 @@ def log_batches(source: DataFrame, size: str = "10 seconds", grace: str = "86390
 def sessions(source: DataFrame, key: str, gap: str, grace: str) -> DataFrame:
     """Final sessions per key (append mode); the end is the last record, not last + gap."""
     return (
-        source.where(F.col(key).isNotNull())
-        .withWatermark("ts", grace)
+        keep_after_watermark(source.withWatermark("ts", grace), F.col(key).isNotNull())
         .groupBy(F.col(key).alias("key"), F.session_window("ts", gap).alias("s"))
         .agg(
             F.min("ts").alias("session_start"),
@@ -218,8 +231,7 @@ def window_messages(source: DataFrame, size: str = "10 minutes", grace: str = "1
     order = F.struct("ts", "partition", "offset")
     collected = F.collect_list(F.struct(order.alias("o"), F.struct(F.col("value").alias("message")).alias("i")))
     return (
-        source.where(F.col("key").isNotNull())
-        .withWatermark("ts", grace)
+        keep_after_watermark(source.withWatermark("ts", grace), F.col("key").isNotNull())
         .groupBy("key", F.window("ts", size).alias("w"))
         .agg(collected.alias("_c"), F.count(F.lit(1)).alias("count"))
         .select(
@@ -271,12 +283,14 @@ def queue_batches(
     source: DataFrame, size: str = "2 minutes", slide: str = "1 minute", grace: str = "86280 seconds"
 ) -> DataFrame:
     """Growing delivery batches per queue and hopping window (update mode)."""
-    decoded = requests_decoded(source).where(F.col("is_object") & F.col("queue").isNotNull())
+    decoded = keep_after_watermark(
+        requests_decoded(source.withWatermark("ts", grace)),
+        F.col("is_object") & F.col("queue").isNotNull(),
+    )
     order = F.struct("ts", "partition", "offset")
     item = F.struct("uuid", "queue", "context", "time")
     grouped = (
-        decoded.withWatermark("ts", grace)
-        .groupBy("queue", F.window("ts", size, slide).alias("w"))
+        decoded.groupBy("queue", F.window("ts", size, slide).alias("w"))
         .agg(F.collect_list(F.struct(order.alias("o"), item.alias("i"))).alias("_c"))
     )
     items = F.transform(F.array_sort("_c"), lambda e: e["i"])

@@ -67,10 +67,10 @@ def log_sessions(
     grace: str = "24 hours", **kw
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Publish final log sessions as JSON arrays under a windowed key; rejected lines aside."""
-    accepted, rejected = jobs.log_lines(source)
+    accepted, _ = jobs.log_lines(source.withWatermark("ts", grace))
+    _, rejected = jobs.log_lines(source)
     sessions = (
-        accepted.withWatermark("ts", grace)
-        .groupBy(F.col("value").alias("key"), F.session_window("ts", gap).alias("s"))
+        accepted.groupBy(F.col("value").alias("key"), F.session_window("ts", gap).alias("s"))
         .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
              F.count(F.lit(1)).alias("count"), F.first("message").alias("message"))
     )

@@ -114,3 +114,31 @@ def test_replayed_micro_batch_is_not_written_twice(spark, scratch_dir):
     writer(batch, 0)
     writer(batch, 1)
     assert spark.read.parquet(os.path.join(scratch_dir, "log")).count() == 2
+
+
+def test_session_runners(spark, scratch_dir):
+    rows = [
+        ("p1", '{"message":"m"}', 0, 0, 0),
+        ("p1", '{"message":"m"}', 10, 0, 1),
+        ("p2", "plain", 11, 0, 2),
+        ("p1", '{"message":"m"}', 40, 0, 3),
+        ("p2", "plain", 20, 0, 4),
+        ("p3", "end", 200_000, 0, 5),
+    ]
+    write_batches(spark, scratch_dir, [rows[:3], rows[3:5], rows[5:], []])
+    out, rej = os.path.join(scratch_dir, "sess"), os.path.join(scratch_dir, "rej")
+    for q in runners.log_sessions(source(spark, scratch_dir), out, rej, os.path.join(scratch_dir, "ck1")):
+        q.awaitTermination(180)
+    got = sorted(
+        (json.loads(r["key"])["window_start"], json.loads(r["key"])["window_end"], len(json.loads(r["value"])))
+        for r in spark.read.parquet(out).collect()
+    )
+    assert got == [
+        ("2024-01-01T00:00:00.000Z", "2024-01-01T00:00:10.000Z", 2),
+        ("2024-01-01T00:00:40.000Z", "2024-01-01T00:00:40.000Z", 1),
+    ]
+    assert sorted(r["reason"] for r in spark.read.parquet(rej).collect()) == ["not_object"] * 3
+    short = os.path.join(scratch_dir, "short")
+    runners.short_sessions(source(spark, scratch_dir), short, os.path.join(scratch_dir, "ck2")).awaitTermination(180)
+    got = sorted((r["key"], r["session_start"], r["session_end"], r["count"]) for r in spark.read.parquet(short).collect())
+    assert got == [("p1", at(0), at(0), 1), ("p1", at(10), at(10), 1), ("p1", at(40), at(40), 1), ("p2", at(11), at(11), 1), ("p2", at(20), at(20), 1)]
