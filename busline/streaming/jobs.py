@@ -350,7 +350,11 @@ def delayed_releases(
     With `event_time` the watermark drives timers (deterministic replays); otherwise the wall clock.
     The session must use the RocksDB state store provider (see `use_rocksdb`).
     """
-    decoded = requests_decoded(source).where(F.col("is_object") & F.col("uuid").isNotNull())
+    if event_time:
+        source = source.withWatermark("ts", watermark)
+    decoded = keep_after_watermark(
+        requests_decoded(source), F.col("is_object") & F.col("uuid").isNotNull()
+    )
     held = decoded.select(
         "uuid",
         "queue",
@@ -362,8 +366,6 @@ def delayed_releases(
         F.unix_millis("due_at").alias("due_ms"),
         "ts",
     )
-    if event_time:
-        held = held.withWatermark("ts", watermark)
     released = held.groupBy("uuid").transformWithStateInPandas(
         statefulProcessor=DelayedDelivery(tick_ms=tick_ms, event_time=event_time),
         outputStructType=RELEASED,
