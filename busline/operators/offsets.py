@@ -34,11 +34,14 @@ def latest_positions(commits: DataFrame) -> DataFrame:
 def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a per-partition table for broadcast when it has at most `max_rows` rows.
 
-    The count runs on the small table itself. Above the bound the table is joined with a shuffle,
+    The table is cached when counted, so the check and the join compute it once (it is small by
+    then; a lost executor recomputes it). Above the bound it is released and joined with a shuffle,
     where adaptive execution can still split skewed partitions.
     """
-    if table.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(table)
+    cached = table.cache()
+    if cached.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
     return table
 
 
