@@ -168,3 +168,37 @@ def test_kafka_starting_offsets_from_commits(spark):
         "application_id string, topic string, partition int, offset long, committed_at timestamp",
     )
     assert json.loads(kafka_starting_offsets(commits, "app", "t")) == {"t": {"0": 9, "1": -2}}
+
+
+def test_hopping_lateness_is_judged_per_window(spark):
+    # Windows of 2 min every 1 min, default grace 24 h - 2 min: [0, 120) expires at 86,400 s and
+    # [60, 180) at 86,460 s. The record at 70 s arrives at stream time 86,430 s, so it is late for
+    # the first window and kept in the second.
+    rows = [
+        (None, delivery("a", "q", due_text(0)), 10, 0, 0),
+        (None, delivery("b", "q", due_text(0)), 86_430, 0, 1),
+        (None, delivery("c", "q", due_text(0)), 70, 0, 2),
+    ]
+    counts = {
+        r["window_start"]: r["requests"]
+        for r in deliveries.queue_window_counts(envelope(spark, rows)).collect()
+    }
+    assert counts[at(-60)] == 1 and counts[at(0)] == 1 and counts[at(60)] == 1
+
+
+def test_session_retention_and_closing_are_strict(spark):
+    # k@4 arrives exactly 6 s behind the stream time (10 s) and is kept; k@3.999 is 6.001 s behind
+    # and dropped (kept, it would have joined the session at 4 s). 4 s and 10 s are 6 s apart, more
+    # than the 3 s gap, so they are two sessions. A session closes when last ts + 6 s < largest ts.
+    rows = [("k", "a", 10, 0, 0), ("k", "b", 4, 0, 1), ("k", "x", 3.999, 0, 2), ("z", "c", 16, 0, 3)]
+    got = {
+        (r["key"], r["session_start"], r["count"])
+        for r in messages.short_sessions(envelope(spark, rows)).collect()
+    }
+    assert got == {("k", at(4), 1)}
+    rows.append(("z", "d", 16.001, 0, 4))
+    got = {
+        (r["key"], r["session_start"], r["count"])
+        for r in messages.short_sessions(envelope(spark, rows)).collect()
+    }
+    assert got == {("k", at(4), 1), ("k", at(10), 1)}
