@@ -78,3 +78,27 @@ def test_acceptance_report_carries_the_table_rule(spark, scratch_dir):
     )
     late = {r["offset"]: r["late"] for r in report.collect()}
     assert late == {0: False, 1: False, 2: True, 3: False}
+
+
+def test_string_lists_and_log_batches_last_updates_equal_tables(spark, scratch_dir):
+    values = ["x", '{"message":"m"}', "x", None, '{"message":"m"}', "plain", "x", '{"message":"m"}']
+    rows = in_order([(v, i * 7) for i, v in enumerate(values)])
+    write_batches(spark, scratch_dir, [rows[:3], rows[3:6], rows[6:]])
+
+    def last_updates(frame, name, key_col, value_of):
+        log = jobs.record_updates(frame, os.path.join(scratch_dir, f"ck-{name}"), os.path.join(scratch_dir, f"log-{name}"))
+        best = {}
+        for r in log.collect():
+            k = (r[key_col], r["window_start"])
+            if k not in best or r["batch_id"] > best[k][0]:
+                best[k] = (r["batch_id"], value_of(r))
+        return {k: v for k, (_, v) in best.items()}
+
+    lists = last_updates(jobs.string_lists(source(spark, scratch_dir), "1 minute", "1 minute"), "s", "value",
+                         lambda r: list(r["strings"]))
+    table = messages.string_batches(envelope(spark, rows), "1 minute", "1 minute").collect()
+    assert lists == {(r["value"], r["window_start"]): list(r["strings"]) for r in table}
+    batches = last_updates(jobs.log_batches(source(spark, scratch_dir)), "l", "key",
+                           lambda r: json.loads(r["batch_json"]))
+    table = messages.log_batches(envelope(spark, rows), "10 seconds").collect()
+    assert batches == {(r["key"], r["window_start"]): json.loads(r["batch_json"]) for r in table}
