@@ -6,9 +6,10 @@ after a circular shift by k. Documents that agree in a band of coordinates are c
 32 bands of 4, two documents of similarity 0.8 fail to meet with a probability below 1 in 10 million.
 
 Documents with equal sets are one class and are compared as one. In each bucket every class is first
-compared with the smallest; only classes that this leaves apart are compared with the others, so a
-large group of near copies costs as many comparisons as it has members. Links are confirmed on whole
-sets, and each group is a connected component of links.
+compared with the smallest, the hub; of those that this leaves apart, only pairs that can be similar
+by what they share with the hub are compared, so a large group of near copies costs about as many
+comparisons as it has members. Links are confirmed on whole sets, and each group is a connected
+component of links.
 
 A text with fewer words than a shingle is one shingle; a text without words, or null, is linked with
 nothing. Upper-case A-Z counts as lower case. Repeated rows are copies of each other.
@@ -21,12 +22,12 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from busline.llm.components import components
 from busline.llm.tables import table, written
-from busline.llm.words import Words, mixed
+from busline.llm.words import Words, in_parts, mixed
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -70,7 +71,7 @@ def signatures(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salts = np.arange(BANDS, dtype=np.uint64) << np.uint64(32)
-        for batch in batches:
+        for batch in (part for batch in batches for part in in_parts(batch, 1)):
             counts, digests, bands = [], [], []
             for shingles in shingle_sets(batch.column(1), size):
                 counts.append(len(shingles))
@@ -92,7 +93,7 @@ def sets_of(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """The whole shingle sets of the documents whose `doc_id` is among `ids`."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in in_parts(batch, 1)):
             sets = [s.view(np.int64) for s in shingle_sets(batch.column(1), size)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
@@ -100,13 +101,40 @@ def sets_of(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     return wanted.mapInArrow(listed, "doc_id long, shingles array<long>")
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Those pairs `a`, `b` whose sets' intersection is at least `percent` of their union."""
-    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
-    other = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - F.col("common")
-    return pairs.join(one, "a").join(other, "b").withColumn("common", common).where(F.col("common") * 100 >= union * percent).select("a", "b")
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs `a`, `b` with their set sizes `n_a`, `n_b`, their intersection's size `common`, and both sets."""
+    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"), F.size("shingles").alias("n_a"))
+    other = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"), F.size("shingles").alias("n_b"))
+    return pairs.join(one, "a").join(other, "b").withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
+
+
+def _similar(percent: int) -> Column:
+    return F.col("common") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("common")) * percent
+
+
+def _left_apart(to_hub: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs that could still be similar, of documents of one hub that lie in different components.
+
+    The shingles that two documents share lie in their hub's set or outside it. Either they share one
+    outside, and then one of the first in order (`outside` holds no more than are needed), or what
+    each shares with the hub must alone be enough. All other pairs are ruled out without comparing.
+    """
+    names = found.select(F.col("node"), F.col("component"))
+    named = (
+        to_hub.join(names.select(F.col("node").alias("b"), F.col("component").alias("own")), "b", "left")
+        .join(names.select(F.col("node").alias("a"), F.col("component").alias("main")), "a", "left")
+        .withColumn("own", F.coalesce("own", "b"))
+        .withColumn("apart", F.col("own") != F.coalesce("main", "a"))
+    )
+    smallest = named.groupBy("a").agg(F.min("n_b").alias("least")).join(named.where("apart").select("a").distinct(), "a", "left_semi")
+    members = written(named.join(smallest, "a"), "members")
+    tokens = members.select("a", "b", "own", "apart", F.explode("outside").alias("token"))
+    outside = tokens.where("apart").alias("x").join(tokens.alias("y"), F.expr("x.a = y.a and x.token = y.token and x.own <> y.own"))
+    enough = f"least(x.common, y.common) * (100 + {percent}) >= (x.n_b + y.n_b) * {percent}"
+    able = members.where(F.expr(f"apart and common * (100 + {percent}) >= (n_b + least) * {percent}"))
+    inside = able.alias("x").join(members.alias("y"), F.expr(f"x.a = y.a and x.own <> y.own and {enough}"))
+    ends = [F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")]
+    return outside.select(*ends).union(inside.select(*ends)).distinct()
 
 
 def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -119,24 +147,17 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: in
     )
     in_bands = classes.select("doc_id", F.explode("bands").alias("band"))
     shared = in_bands.groupBy("band").agg(F.count("*").alias("members"), F.min("doc_id").alias("hub")).where("members > 1")
-    buckets = written(in_bands.join(shared.select("band", "hub"), "band"), "buckets")
+    buckets = written(in_bands.join(shared.select("band", "hub"), "band").select("doc_id", "hub").distinct(), "buckets")
     sets = written(sets_of(documents, buckets.select("doc_id").distinct(), size).dropDuplicates(["doc_id"]), "shingle-sets")
 
-    to_hub = buckets.where("doc_id > hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = written(similar(to_hub, sets, percent), "links")
-    # What the comparison with the smallest leaves apart is compared with all others of its bucket.
-    found = components(links)
-    named = buckets.join(found, F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", "hub", F.coalesce("component", "doc_id").alias("component"))
-    at_hub = named.where("doc_id = hub").select("band", F.col("component").alias("main"))
-    placed = written(named.join(at_hub, "band"), "buckets")
-    apart = placed.where("component <> main").alias("x")
-    others = placed.where("doc_id <> hub").alias("y")
-    rest = (
-        apart.join(others, F.expr("x.band = y.band and x.component <> y.component and (y.component = y.main or x.doc_id < y.doc_id)"))
-        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-        .distinct()
-    )
-    found = components(found.select(F.col("component").alias("a"), F.col("node").alias("b")).union(similar(rest, sets, percent)))
+    pairs = buckets.where("doc_id > hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
+    outside = F.sort_array(F.array_except("of_b", "of_a"))
+    needed = F.greatest(F.lit(1), F.ceil(F.col("n_b") * percent / 100).cast("int") - F.col("common"))
+    first = F.slice(outside, F.lit(1), F.greatest(F.lit(0), F.col("n_b") - F.col("common") - needed + 1))
+    to_hub = written(compared(pairs, sets).select("a", "b", "n_a", "n_b", "common", first.alias("outside")), "to-hubs")
+    links = to_hub.where(_similar(percent)).select("a", "b")
+    rest = compared(_left_apart(to_hub, components(links), percent), sets).where(_similar(percent)).select("a", "b")
+    found = components(links.union(rest))
     reached = classes.join(found, F.col("doc_id") == F.col("node"), "left").select("digest", F.coalesce("component", "doc_id").alias("component"))
     result = signed.join(reached, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     return result.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -7,6 +7,7 @@ equal hashes. A null text has no words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -105,3 +106,25 @@ class Words:
         """Whether a whole window of `size` words of one text starts at each word."""
         left = np.repeat(self.bounds[1:], np.diff(self.bounds)) - np.arange(len(self.hashes))
         return left >= size
+
+
+def in_parts(batch: pa.RecordBatch, texts: int, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about `size` bytes of text at most, or of one text, to bound the memory."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(texts)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    ends, begin = np.cumsum(lengths), 0
+    while begin < batch.num_rows:
+        before = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
+def to_planes(values: np.ndarray) -> bytes:
+    """Numbers as bytes, all lowest bytes first; what their high bytes have in common then compresses."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+
+
+def from_planes(planes: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    rows = np.frombuffer(planes, np.uint8).reshape(size, len(planes) // size)
+    return np.ascontiguousarray(rows.T).view(kind).ravel()
