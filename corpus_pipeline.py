@@ -11,14 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busline.llm import minhash, mixing, packing
-from busline.llm.tables import tokenizer_definition, written
+from busline.llm import minhash, mixing, packing, passages, perplexity
+from busline.llm.tables import table, tokenizer_definition, written
+
+
+def of_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents whose perplexity is usual for good text of their language."""
+    rejected = perplexity.classified(docs, table(spark, folder, "labels")).where("not kept").select("doc_id")
+    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares at least 80 % of its five-word shingles: the smallest id."""
     kept = minhash.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+
+
+def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The same documents without passages of 50 words or more that occur anywhere else."""
+    kept = passages.without_repeats(docs)
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,7 +46,9 @@ def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 STAGES = [
+    ("quality", of_good_quality),
     ("near-duplicates", without_near_duplicates),
+    ("passages", without_repeated_passages),
     ("source weights", mixed_to_weights),
     ("packing", packed_sequences),
 ]
