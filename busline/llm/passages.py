@@ -32,7 +32,7 @@ from busline.llm.words import WORD, Words, from_planes, in_parts, to_planes
 WINDOW_WORDS = 50
 _WORDS = re.compile(WORD.encode())
 _HASHED = "shard int, hashes binary, docs binary, places binary, known boolean"
-_PLACES = "doc_id long, places binary"
+_PLACES = "part int, docs binary, places binary"
 
 
 def _dealt(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray, shards: int, known: bool) -> Iterator[tuple]:
@@ -84,43 +84,60 @@ def _probes(documents: DataFrame, size: int, shards: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(probed, _HASHED)
 
 
-def _by_document(docs: list[np.ndarray], places: list[np.ndarray]) -> pd.DataFrame:
-    """A row per document with its places."""
-    if not docs or not sum(map(len, docs)):
-        return pd.DataFrame({"doc_id": pd.Series([], dtype="int64"), "places": pd.Series([], dtype=object)})
-    doc, place = np.concatenate(docs), np.concatenate(places)
-    order = np.argsort(doc, kind="stable")
-    ids, cuts = np.unique(doc[order], return_index=True)
-    return pd.DataFrame({"doc_id": ids, "places": [p.tobytes() for p in np.split(place[order], cuts[1:])]})
-
-
-def _repeated_blocks(rows: pd.DataFrame) -> pd.DataFrame:
-    """The reference blocks of a shard that more than one rolling window equals."""
-    is_block = rows["docs"].notna()
-    windows = [np.cumsum(from_planes(h, np.uint32), dtype=np.uint32) for h in rows["hashes"][~is_block]]
-    ordered = np.sort(np.concatenate(windows)) if windows else np.zeros(0, np.uint32)
-    again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    docs, places = [], []
-    for row in rows[is_block].itertuples():
-        doc, place = from_planes(row.docs, np.int64), from_planes(row.places, np.int32)
-        if not row.known:
-            hit = np.isin((from_planes(row.hashes, np.uint64) >> np.uint64(32)).astype(np.uint32), again)
-            doc, place = doc[hit], place[hit]
-        docs.append(doc)
-        places.append(place)
-    return _by_document(docs, places)
+def _hits(rows: pd.DataFrame, again: np.ndarray, short: bool, shards: int) -> pd.DataFrame:
+    """The places of a shard that are known to repeat or whose hash is in `again`, dealt by document."""
+    docs = np.concatenate([from_planes(d, np.int64) for d in rows["docs"]] or [np.zeros(0, np.int64)])
+    places = np.concatenate([from_planes(p, np.int32) for p in rows["places"]] or [np.zeros(0, np.int32)])
+    hashes = np.concatenate([from_planes(h, np.uint64) for h in rows["hashes"]] or [np.zeros(0, np.uint64)])
+    known = np.repeat(rows["known"].to_numpy(bool), [len(d) // 8 for d in rows["docs"]])
+    hashes = (hashes >> np.uint64(32)).astype(np.uint32) if short else hashes
+    hit = known | (again[np.searchsorted(again, hashes) % len(again)] == hashes) if len(again) else known
+    docs, places = docs[hit], places[hit]
+    part = docs % shards
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(shards + 1))
+    found = [(n, order[cuts[n] : cuts[n + 1]]) for n in np.flatnonzero(np.diff(cuts)).tolist()]
+    return pd.DataFrame([(n, to_planes(docs[o]), to_planes(places[o])) for n, o in found], columns=["part", "docs", "places"])
+
+
+def _gathered(rows: pd.DataFrame) -> pd.DataFrame:
+    """A row per document with its places, as 32-bit numbers."""
+    docs = np.concatenate([from_planes(d, np.int64) for d in rows["docs"]])
+    places = np.concatenate([from_planes(p, np.int32) for p in rows["places"]])
+    order = np.argsort(docs, kind="stable")
+    ids, cuts = np.unique(docs[order], return_index=True)
+    return pd.DataFrame({"doc_id": ids, "places": [p.tobytes() for p in np.split(places[order], cuts[1:])]})
+
+
+def _repeats(shards: int, short: bool):
+    def repeated(rows: pd.DataFrame) -> pd.DataFrame:
+        """The places of one shard whose hash occurs more than once in it."""
+        placed = rows["docs"].notna()
+        if short:
+            hashes = [np.cumsum(from_planes(h, np.uint32), dtype=np.uint32) for h in rows["hashes"][~placed]]
+        else:
+            hashes = [from_planes(h, np.uint64) for h in rows["hashes"][~placed | ~rows["known"].astype(bool)]]
+        ordered = np.sort(np.concatenate(hashes)) if hashes else np.zeros(0, np.uint64)
+        return _hits(rows[placed], np.unique(ordered[1:][ordered[1:] == ordered[:-1]]), short, shards)
+
+    return repeated
+
+
+def _by_document(hashed: DataFrame, shards: int, short: bool) -> DataFrame:
+    """`doc_id` and `places` of what repeats; shards and documents meet in packed rows."""
+    found = hashed.groupBy("shard").applyInPandas(_repeats(shards, short), _PLACES)
+    return found.groupBy("part").applyInPandas(_gathered, "doc_id long, places binary")
 
 
 def _extended(hits: DataFrame, window: int, block: int, shards: int) -> DataFrame:
-    """Hashes and places of all whole windows that hold a repeated reference block (`blocks`)."""
+    """Hashes and places of all whole windows that hold a repeated reference block (`places`)."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for batch in batches for part in in_parts(batch, 1)):
             words = Words(batch.column(1))
             hit = np.zeros(len(words.hashes) + 2 * block, bool)
-            for begin, parts in zip(words.bounds[:-1].tolist(), batch.column(2).to_pylist()):
-                for blocks in parts:
-                    hit[begin + np.frombuffer(blocks, np.int32) * block] = True
+            for begin, blocks in zip(words.bounds[:-1].tolist(), batch.column(2).to_pylist()):
+                hit[begin + np.frombuffer(blocks, np.int32) * block] = True
             # A window's first whole block starts up to block - 1 words after the window does.
             sums = np.cumsum(hit)
             near = sums[block - 1 : block - 1 + len(words.hashes)] - np.append(0, sums)[: len(words.hashes)] > 0
@@ -141,46 +158,26 @@ def _extended(hits: DataFrame, window: int, block: int, shards: int) -> DataFram
             rows += [(s, h, None, None, True) for s, h, _, _, _ in _dealt(hashes[told], ids[doc[told]], place[told], shards, True)]
             yield _batch(rows)
 
-    return hits.select("doc_id", "text", "blocks").mapInArrow(hashed, _HASHED)
-
-
-def _repeated_windows(rows: pd.DataFrame) -> pd.DataFrame:
-    """The windows of a shard whose hash also occurs elsewhere."""
-    open_ = ~rows["known"].astype(bool)
-    told = rows["docs"].isna()
-    ordered = np.sort(np.concatenate([from_planes(h, np.uint64) for h in rows["hashes"][open_ | told]] or [np.zeros(0, np.uint64)]))
-    again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    docs, places = [], []
-    for row in rows[~told].itertuples():
-        doc, place = from_planes(row.docs, np.int64), from_planes(row.places, np.int32)
-        if not row.known:
-            hit = np.isin(from_planes(row.hashes, np.uint64), again)
-            doc, place = doc[hit], place[hit]
-        docs.append(doc)
-        places.append(place)
-    return _by_document(docs, places)
+    return hits.select("doc_id", "text", "places").mapInArrow(hashed, _HASHED)
 
 
 def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Per document with repeats, `starts`: lists of 32-bit word numbers at which a repeated window starts."""
+    """`doc_id` and `places` of documents with repeats: the word numbers at which a repeated window starts."""
     shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block = (window + 1) // 2
-    blocks = _probes(documents, block, shards).groupBy("shard").applyInPandas(_repeated_blocks, _PLACES)
-    hits = written(blocks.groupBy("doc_id").agg(F.collect_list("places").alias("blocks")), "repeated-blocks")
+    hits = written(_by_document(_probes(documents, block, shards), shards, short=True), "repeated-blocks")
     around = _extended(documents.select("doc_id", "text").join(hits, "doc_id"), window, block, shards)
-    found = around.groupBy("shard").applyInPandas(_repeated_windows, _PLACES)
-    return written(found.groupBy("doc_id").agg(F.collect_list("places").alias("starts")), "repeated-windows")
+    return written(_by_document(around, shards, short=False), "repeated-windows")
 
 
-def _cut_out(text: str, starts: list[bytes], window: int) -> str:
+def _cut_out(text: str, starts: bytes, window: int) -> str:
     """The text without the words of the windows; each removed run goes with the space after it."""
     raw = text.encode()
     begins = np.array([m.start() for m in _WORDS.finditer(raw)] + [len(raw)])
     change = np.zeros(len(begins) + window, np.int64)
-    for place in starts:
-        at = np.frombuffer(place, np.int32)
-        np.add.at(change, at, 1)
-        np.add.at(change, at + window, -1)
+    at = np.unique(np.frombuffer(starts, np.int32))
+    change[at] += 1
+    change[at + window] -= 1
     gone = np.cumsum(change)[: len(begins) - 1] > 0
     edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
     cuts = [0, *begins[edges].tolist(), len(raw)]
@@ -194,7 +191,7 @@ def without_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFra
     def cut(texts: pd.Series, starts: pd.Series) -> pd.Series:
         return pd.Series([t if s is None or t is None else _cut_out(t, s, window) for t, s in zip(texts, starts)], dtype=object)
 
-    starts = repeated_windows(documents, window).withColumnsRenamed({"doc_id": "repeated_id", "starts": "repeated_starts"})
+    starts = repeated_windows(documents, window).withColumnsRenamed({"doc_id": "repeated_id", "places": "repeated_starts"})
     joined = documents.join(starts, F.col("doc_id") == F.col("repeated_id"), "left")
     return joined.withColumn("text", cut("text", "repeated_starts")).select(*documents.columns)
 
