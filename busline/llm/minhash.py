@@ -23,6 +23,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from busline.llm.components import components
@@ -115,9 +116,10 @@ def _similar(percent: int) -> Column:
 def _left_apart(to_hub: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Pairs that could still be similar, of documents of one hub that lie in different components.
 
-    The shingles that two documents share lie in their hub's set or outside it. Either they share one
-    outside, and then one of the first in order (`outside` holds no more than are needed), or what
-    each shares with the hub must alone be enough. All other pairs are ruled out without comparing.
+    The shingles that two documents share lie in their hub's set or outside it. Either what each shares
+    with the hub is alone enough, or both hold some number of common shingles outside. With those in
+    order of their frequency around the hub, one of them then comes at least that number of places
+    before the most frequent end of either's list. All other pairs are ruled out without comparing.
     """
     names = found.select(F.col("node"), F.col("component"))
     named = (
@@ -128,7 +130,11 @@ def _left_apart(to_hub: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     )
     smallest = named.groupBy("a").agg(F.min("n_b").alias("least")).join(named.where("apart").select("a").distinct(), "a", "left_semi")
     members = written(named.join(smallest, "a"), "members")
-    tokens = members.select("a", "b", "own", "apart", F.explode("outside").alias("token"))
+    needed = F.greatest(F.lit(1), F.ceil((F.col("n_b") + F.col("least")) * percent / (100 + percent)).cast("int") - F.col("common"))
+    each = members.select("a", "b", "own", "apart", needed.alias("needed"), F.explode("outside").alias("token"))
+    often = each.groupBy("a", "token").agg(F.count("*").alias("times")).where("times > 1")
+    place = F.row_number().over(W.partitionBy("a", "b").orderBy(F.desc("times"), "token"))
+    tokens = written(each.join(often, ["a", "token"]).withColumn("place", place).where("place >= needed"), "outside-shingles")
     outside = tokens.where("apart").alias("x").join(tokens.alias("y"), F.expr("x.a = y.a and x.token = y.token and x.own <> y.own"))
     enough = f"least(x.common, y.common) * (100 + {percent}) >= (x.n_b + y.n_b) * {percent}"
     able = members.where(F.expr(f"apart and common * (100 + {percent}) >= (n_b + least) * {percent}"))
@@ -151,10 +157,8 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: in
     sets = written(sets_of(documents, buckets.select("doc_id").distinct(), size).dropDuplicates(["doc_id"]), "shingle-sets")
 
     pairs = buckets.where("doc_id > hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
-    outside = F.sort_array(F.array_except("of_b", "of_a"))
-    needed = F.greatest(F.lit(1), F.ceil(F.col("n_b") * percent / 100).cast("int") - F.col("common"))
-    first = F.slice(outside, F.lit(1), F.greatest(F.lit(0), F.col("n_b") - F.col("common") - needed + 1))
-    to_hub = written(compared(pairs, sets).select("a", "b", "n_a", "n_b", "common", first.alias("outside")), "to-hubs")
+    outside = F.array_except("of_b", "of_a").alias("outside")
+    to_hub = written(compared(pairs, sets).select("a", "b", "n_a", "n_b", "common", outside), "to-hubs")
     links = to_hub.where(_similar(percent)).select("a", "b")
     rest = compared(_left_apart(to_hub, components(links), percent), sets).where(_similar(percent)).select("a", "b")
     found = components(links.union(rest))
