@@ -2,7 +2,7 @@
 
 Each source takes whole documents until its words meet its target. A target above the source's size
 first takes every document as often as it fits. The budget that remains is a subset-sum problem over
-the number of documents of each exact length: a share of every length is taken in proportion, and
+the number of documents of each exact length: an even share over all lengths is taken first, and
 dynamic programming over what is left (a bounded knapsack) fills the last few thousand words as
 exactly as lengths allow. Which documents of a length are taken is decided by a seeded hash, so
 reruns agree. Only the counts per source and length meet in one task, never the documents.
@@ -54,16 +54,13 @@ def fitted_counts(lengths: np.ndarray, counts: np.ndarray, budget: int, dynamic:
     total = int(lengths @ counts)
     if budget >= total:
         return counts.copy()
-    # In proportion, but leaving a budget that is large enough to choose from.
-    taken = counts * max(0, budget - dynamic // 2) // max(1, total)
-    for i in np.argsort(-lengths, kind="stable"):
-        room = budget - int(lengths @ taken) - dynamic
-        if room <= 0:
-            break
-        taken[i] += min(counts[i] - taken[i], room // lengths[i])
-    rest = budget - int(lengths @ taken)
+    # An even share over all lengths, which leaves a budget that is large enough to choose from.
+    share = max(0, budget - dynamic // 2) / max(1, total)
+    taken = np.diff(np.floor(np.cumsum(counts) * share).astype(np.int64), prepend=0)
+    while (rest := budget - int(lengths @ taken)) < 0:
+        taken[np.flatnonzero(taken)[lengths[taken > 0].argmax()]] -= 1
     # Copies of a length are offered in lots of 1, 2, 4, ...; each sum remembers the lot that first reached it.
-    limit = rest + int(lengths.min())
+    limit = 2 * rest
     reached, lots = np.full(limit + 1, -1), []
     reached[0] = 0
     for i in np.argsort(-lengths, kind="stable"):
@@ -86,6 +83,7 @@ def fitted_counts(lengths: np.ndarray, counts: np.ndarray, budget: int, dynamic:
 
 def _plan(lengths: pd.DataFrame) -> pd.DataFrame:
     """For one source's lengths: whole passes over the source, and documents taken once more."""
+    lengths = lengths.sort_values("size", ignore_index=True)  # rows come in any order
     size, target = int(lengths["source_size"].iloc[0]), float(lengths["target"].iloc[0])
     passes = int(target // size)
     extra = fitted_counts(lengths["size"].to_numpy(), lengths["documents"].to_numpy(), round(target - passes * size))

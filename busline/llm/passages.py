@@ -72,7 +72,7 @@ def _probes(documents: DataFrame, size: int, shards: int) -> DataFrame:
             rows = list(_dealt(hashes[block][~known], own[~known], blocks[~known], shards, False))
             rows += _dealt(hashes[block][known], own[known], blocks[known], shards, True)
             # Two of each window are enough to know that it repeats.
-            few = ordered[np.append([True] * min(2, len(ordered)), ordered[2:] != ordered[:-2])]
+            few = np.concatenate([ordered[:2], ordered[2:][ordered[2:] != ordered[:-2]]])
             shard = (few % np.uint64(shards)).astype(np.int64)
             order = np.argsort(shard, kind="stable")
             cuts = np.searchsorted(shard[order], np.arange(shards + 1))
@@ -150,7 +150,7 @@ def _extended(hits: DataFrame, window: int, block: int, shards: int) -> DataFram
             known = np.zeros(len(at), bool)
             known[order] = np.append(same, False) | np.append(False, same) if len(at) else False
             first = np.zeros(len(at), bool)
-            first[order] = np.append([True] * min(1, len(at)), ~same)
+            first[order[:1]], first[order[1:]] = True, ~same
             rows = list(_dealt(hashes[~known], ids[doc[~known]], place[~known], shards, False))
             rows += _dealt(hashes[known], ids[doc[known]], place[known], shards, True)
             # One of each known window tells the shard's others.
