@@ -9,7 +9,7 @@ split accepted records from rejects without a second parse.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -89,3 +89,12 @@ def read_windowed_key(text: Column) -> Column:
         parse_iso_instant(parsed["window_start"]).alias("window_start"),
         parse_iso_instant(parsed["window_end"]).alias("window_end"),
     )
+
+
+def with_parsed(records: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Adds a parsed column that is computed once per record.
+
+    Spark copies a plain column into every filter that reads it and parses again there; it moves no
+    filter below an explode.
+    """
+    return records.select("*", F.explode(F.array(parsed)).alias(name))

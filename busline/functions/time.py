@@ -106,5 +106,5 @@ def iso_millis_utc(ts: Column) -> Column:
 
 def parse_iso_instant(text: Column) -> Column:
     """An ISO 8601 date-time with a zone (Z or an offset) as an instant; otherwise null."""
-    has_zone = text.rlike(r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
+    has_zone = text.rlike(r"T[0-9:.]+(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
     return F.when(has_zone, F.try_to_timestamp(text))

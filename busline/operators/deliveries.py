@@ -11,6 +11,7 @@ from busline.functions.json import (
     encode_json,
     is_object,
     read_windowed_key,
+    with_parsed,
 )
 from busline.functions.time import parse_due_time
 from busline.operators.records import dedupe_records
@@ -23,7 +24,7 @@ def decoded_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
     Each value is parsed once; every later step reads the parsed columns.
     """
     unique = dedupe_records(requests) if dedupe else requests
-    parsed = unique.withColumn("_d", decode_delivery(F.col("value")))
+    parsed = with_parsed(unique, "_d", decode_delivery(F.col("value")))
     return parsed.select(
         "key",
         "value",

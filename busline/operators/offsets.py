@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from busline.operators.lateness import OFFSET_BUCKET
 
-# Largest number of rows a per-partition table may have to be broadcast to every task.
-BROADCAST_ROWS = 1_000_000
-
 
 def latest_positions(commits: DataFrame) -> DataFrame:
     """Position per (application_id, topic, partition): the offset of its latest commit.
@@ -31,20 +28,6 @@ def latest_positions(commits: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a per-partition table for broadcast when it has at most `max_rows` rows.
-
-    The table is cached when counted, so the check and the join compute it once (it is small by
-    then; a lost executor recomputes it). Above the bound it is released and joined with a shuffle,
-    where adaptive execution can still split skewed partitions.
-    """
-    cached = table.cache()
-    if cached.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return table
-
-
 def offset_gaps(ids: DataFrame, partition_cols=("topic", "partition"), bucket_size: int = OFFSET_BUCKET) -> DataFrame:
     """Maximal runs of absent offsets between the smallest and largest offset of each partition.
 

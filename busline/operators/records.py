@@ -15,38 +15,13 @@ RECORD_ID = ("partition", "offset")
 ARRIVAL_ORDER = ("ts", "partition", "offset")
 
 
-# Largest number of copied record ids that may be broadcast to every task.
-COPIED_IDS_BROADCAST_ROWS = 1_000_000
+def dedupe_records(records: DataFrame) -> DataFrame:
+    """One row per record. Copies are equal in every column, so this is a plain distinct.
 
-
-def dedupe_records(records: DataFrame, max_copied: int = COPIED_IDS_BROADCAST_ROWS) -> DataFrame:
-    """One row per record id: (partition, offset), or (topic, partition, offset) on a union.
-
-    Copies are identical in every column and rare, so the full records are not shuffled: the ids
-    seen more than once are found on the narrow id columns, and when there are at most
-    `max_copied` of them they are broadcast; records with other ids pass through untouched and only
-    the copied records are de-duplicated. With more copied ids than that, a whole-row distinct (a
-    hash aggregate with a map-side partial step) does the job.
-
-    The copied ids are cached when counted (at most `max_copied` narrow rows), so the check and the
-    join read them once; a lost executor recomputes them from the scan.
+    Its partial step drops copies before the shuffle, so a record copied very often reaches the task
+    that keeps it at most once per map task.
     """
-    ids = [c for c in ("topic",) + RECORD_ID if c in records.columns]
-    copied = (
-        records.groupBy(*ids)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select(*ids)
-        .cache()
-    )
-    if copied.limit(max_copied + 1).count() > max_copied:
-        copied.unpersist()
-        return records.distinct()
-    copied = F.broadcast(copied)
-    columns = records.columns
-    single = records.join(copied, ids, "left_anti").select(*columns)
-    repeated = records.join(copied, ids, "left_semi").select(*columns).distinct()
-    return single.unionByName(repeated)
+    return records.distinct()
 
 
 def arrival_key(*extra: str) -> Column:

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from busline.functions.json import decode_log_entry, encode_json, is_object, windowed_key
+from busline.functions.json import decode_log_entry, encode_json, is_object, windowed_key, with_parsed
 from busline.functions.time import duration_us, epoch_millis, utc_day, utc_hour
 from busline.operators.lateness import expired, with_stream_time
-from busline.operators.records import ARRIVAL_ORDER, dedupe_records, ordered_collect
+from busline.operators.records import dedupe_records, ordered_collect
 from busline.operators.sequences import sessionize, with_positions
 from busline.operators.windows import assign_windows, closed_by, default_grace, largest_ts
 from busline.sources.topics import read_topic
@@ -152,7 +152,7 @@ def log_batches(messages: DataFrame, size: str = "10 seconds", grace=None) -> Da
 
 def decode_log_entries(messages: DataFrame) -> DataFrame:
     """Messages that are JSON log lines, with their message text."""
-    parsed = dedupe_records(messages).withColumn("_entry", decode_log_entry(F.col("value")))
+    parsed = with_parsed(dedupe_records(messages), "_entry", decode_log_entry(F.col("value")))
     return parsed.where(is_object(F.col("_entry"))).select(
         "partition", "offset", "ts", "key", "value", F.col("_entry.message").alias("message")
     )
@@ -160,7 +160,7 @@ def decode_log_entries(messages: DataFrame) -> DataFrame:
 
 def rejected_log_lines(messages: DataFrame) -> DataFrame:
     """Messages the log jobs cannot read, with the reason: null_value or not_object."""
-    parsed = dedupe_records(messages).withColumn("_entry", decode_log_entry(F.col("value")))
+    parsed = with_parsed(dedupe_records(messages), "_entry", decode_log_entry(F.col("value")))
     reason = F.when(F.col("value").isNull(), F.lit("null_value")).when(
         ~is_object(F.col("_entry")), F.lit("not_object")
     )
@@ -294,11 +294,9 @@ def window_fold(
 def running_counts(messages: DataFrame, size: str = "10 seconds", grace=None) -> DataFrame:
     """The running count each kept record reaches in its value's window, in arrival order."""
     kept = kept_in_windows(messages, size, grace)
-    order = Window.partitionBy("value", "window_start").orderBy(*ARRIVAL_ORDER)
-    return kept.select(
-        "partition", "offset", "value", "window_start", F.row_number().over(order).cast("long").alias(
-            "running_count"
-        )
+    numbered = with_positions(kept, ["value", "window_start"], "1 second")
+    return numbered.select(
+        "partition", "offset", "value", "window_start", F.col("position").alias("running_count")
     )
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from busline.functions.json import decode_delivery, is_object
-from busline.operators.offsets import broadcast_if_small
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -34,7 +33,7 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = splits.select(
         "file", "_split", "_first_id", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    numbered = lines.join(broadcast_if_small(splits), ["file", "_split"])
+    numbered = lines.join(splits, ["file", "_split"])
     return numbered.select(
         "file",
         (F.col("_before") + (F.col("_id") - F.col("_first_id")) + 1).alias("line_no"),

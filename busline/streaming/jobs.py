@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -124,12 +125,23 @@ def append_batches(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int]
 # ---------------------------------------------------------------- messages
 
 
+def without_copies(source: DataFrame, within: str = "1 day") -> DataFrame:
+    """A stream's records once each, if their copies land within `within` of each other.
+
+    The clock is the time at which files land, not the records' own: a partition that lags behind the
+    others loses nothing. A broker's topic gives every offset once, so its stream stays as it is.
+    """
+    try:
+        landed = source.select("*", F.col("_metadata.file_modification_time").alias("_landed"))
+    except AnalysisException:
+        return source
+    unique = landed.withWatermark("_landed", within).dropDuplicatesWithinWatermark(["partition", "offset"])
+    return unique.drop("_landed")
+
+
 def marked(source: DataFrame, dedupe_within: str = "1 day") -> DataFrame:
-    """Messages with the processed suffix; copies of a record within `dedupe_within` count once."""
-    unique = source.withWatermark("ts", dedupe_within).dropDuplicatesWithinWatermark(
-        ["partition", "offset"]
-    )
-    return unique.select(
+    """Messages with the processed suffix; copies that land within `dedupe_within` count once."""
+    return without_copies(source, dedupe_within).select(
         "key",
         F.concat(F.coalesce(F.col("value"), F.lit("null")), F.lit(PROCESSED_SUFFIX)).alias("value"),
         "ts",
@@ -309,7 +321,7 @@ def queue_batches(
 def due_from_batches(source: DataFrame, as_of: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """(due deliveries of each batch record as JSON objects, rejected records and items)."""
     now = F.current_timestamp() if as_of is None else as_of
-    decoded = source.select(
+    decoded = without_copies(source).select(
         F.col("key").alias("batch_key"), "value", "partition", "offset",
         decode_delivery_batch(F.col("value")).alias("items"),
     )

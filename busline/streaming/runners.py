@@ -22,6 +22,11 @@ def print_count(row: Row) -> None:
     print(f"{row['value']} : {row['count']}")
 
 
+def print_result(row: Row) -> None:
+    """Print every field of a result in full, or the rendered line alone if it has one."""
+    print(row["line"] if "line" in row else "\t".join(map(str, row)))
+
+
 def mark_processed(source: DataFrame, out: str, checkpoint_root: str, **kw) -> StreamingQuery:
     return jobs.start(jobs.marked(source), _ckpt(checkpoint_root, "marked"), path=out, **kw)
 
@@ -34,17 +39,20 @@ def message_counts(
 
 
 def concat_final(
-    source: DataFrame, checkpoint_root: str, size: str, grace: str, **kw
+    source: DataFrame, checkpoint_root: str, size: str, grace: str,
+    on_line: Callable[[Row], None] = print_result, **kw
 ) -> StreamingQuery:
-    """Final concatenations printed as `[key@start/end], value` lines on the console."""
+    """Final concatenations printed as `[key@start/end], value` lines, all of them and in full."""
     lines = jobs.concat_lines(source, size, grace).select("line")
-    return jobs.start(lines, _ckpt(checkpoint_root, "concat"), "append", fmt="console", **kw)
+    return jobs.start(lines, _ckpt(checkpoint_root, "concat"), "append", each_batch=jobs.per_row(on_line), **kw)
 
 
-def string_batches(source: DataFrame, checkpoint_root: str, **kw) -> StreamingQuery:
+def string_batches(
+    source: DataFrame, checkpoint_root: str, on_update: Callable[[Row], None] = print_result, **kw
+) -> StreamingQuery:
     """Growing lists of identical strings, each update printed."""
     lists = jobs.string_lists(source, "1 minute", "1 minute")
-    return jobs.start(lists, _ckpt(checkpoint_root, "strings"), "update", fmt="console", **kw)
+    return jobs.start(lists, _ckpt(checkpoint_root, "strings"), "update", each_batch=jobs.per_row(on_update), **kw)
 
 
 def log_batches(
