@@ -96,6 +96,27 @@ def batch_items(decoded: DataFrame) -> DataFrame:
     )
 
 
+def batch_rejects(decoded: DataFrame) -> DataFrame:
+    """Unreadable batch records (position null) and bad items inside batches, with the reason."""
+    records = decoded.where(F.col("items").isNull()).select(
+        "partition",
+        "offset",
+        F.lit(None).cast("int").alias("position"),
+        F.when(F.col("value").isNull(), F.lit("null_value")).otherwise(F.lit("not_array")).alias("reason"),
+        F.lit(None).cast("string").alias("uuid"),
+    )
+    items = decoded.select("partition", "offset", F.posexplode("items").alias("position", "item")).select(
+        "partition",
+        "offset",
+        F.col("position").cast("int").alias("position"),
+        F.when(F.col("item").isNull(), F.lit("null_item"))
+        .when(parse_due_time(F.col("item.time")).isNull(), F.lit("bad_time"))
+        .alias("reason"),
+        F.col("item.uuid").alias("uuid"),
+    )
+    return records.unionByName(items.where(F.col("reason").isNotNull()))
+
+
 def batch_queue(batch_key: Column) -> Column:
     """The queue named in a windowed batch key, or null."""
     return read_windowed_key(batch_key)["queue"]

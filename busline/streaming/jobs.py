@@ -9,7 +9,9 @@ clock, as in the table rule where all records of a partition count towards its s
   per-partition stream time; a late record may be accepted if it arrives in the same micro-batch
   as the records that would close its window.
 - Update output emits each changed group once per micro-batch, not once per record.
-- Final output waits for the watermark to pass window end + grace.
+- Windowed jobs hold the watermark back by one window beyond the grace, because copies are removed
+  before grouping: a record must still be known while its window is open. Final output therefore
+  comes one window later. `delay` holds it back further, for partitions that lag behind others.
 
 Every job writes through a checkpoint, so a stopped job restarts where it left off: file sinks and
 `foreachBatch` writers keyed by batch id give exactly-once output on restart.
@@ -17,22 +19,22 @@ Every job writes through a checkpoint, so a stopped job restarts where it left o
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from busline.functions.json import (
-    decode_delivery,
-    decode_delivery_batch,
-    decode_log_entry,
-    encode_json,
-    is_object,
-    windowed_key,
+from busline.functions.json import decode_log_entry, encode_json, is_object, windowed_key
+from busline.functions.time import duration_us
+from busline.operators.deliveries import (
+    batch_items,
+    batch_rejects,
+    decoded_batches,
+    decoded_requests,
+    request_reject_reason,
 )
-from busline.functions.time import parse_due_time
 from busline.operators.lateness import expired, with_stream_time
 from busline.plans.messages import PROCESSED_SUFFIX, print_line
 from busline.streaming.delay import RELEASED, DelayedDelivery
@@ -125,20 +127,39 @@ def append_batches(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int]
 # ---------------------------------------------------------------- messages
 
 
+def with_landing_time(source: DataFrame) -> DataFrame | None:
+    """A folder's stream with the time `_landed` of each record's file; None for a broker's topic,
+    which gives every offset once and needs no removal of copies."""
+    try:
+        return source.select("*", F.col("_metadata.file_modification_time").alias("_landed"))
+    except AnalysisException:
+        return None
+
+
 def without_copies(source: DataFrame, within: str = "1 day") -> DataFrame:
     """A stream's records once each, if their copies land within `within` of each other.
 
     The clock is the time at which files land, not the records' own: a partition that lags behind the
-    others loses nothing. A broker's topic gives every offset once, so its stream stays as it is.
+    others loses nothing.
     """
-    try:
-        landed = source.select("*", F.col("_metadata.file_modification_time").alias("_landed"))
-    except AnalysisException:
+    landed = with_landing_time(source)
+    if landed is None:
         return source
     unique = landed.withWatermark("_landed", within).dropDuplicatesWithinWatermark(["partition", "offset"])
     return unique.drop("_landed")
 
 
+def for_windows(source: DataFrame, size: str, grace: str, delay: str | None = None) -> DataFrame:
+    """A stream's records once each, under the watermark that windows of `size` with `grace` need.
+
+    The removal of copies drops what lies behind the watermark, so the delay is at least size plus
+    grace: then every record of a window that still takes records gets through. `delay` raises it.
+    """
+    least = duration_us(size) + duration_us(grace)
+    timed = source.withWatermark("ts", f"{max(least, duration_us(delay or 0))} microseconds")
+    return timed if with_landing_time(source) is None else timed.dropDuplicatesWithinWatermark(["partition", "offset"])
+
+
 def marked(source: DataFrame, dedupe_within: str = "1 day") -> DataFrame:
     """Messages with the processed suffix; copies that land within `dedupe_within` count once."""
     return without_copies(source, dedupe_within).select(
@@ -150,20 +171,22 @@ def marked(source: DataFrame, dedupe_within: str = "1 day") -> DataFrame:
     )
 
 
-def value_counts(source: DataFrame, size: str, grace: str, slide: str | None = None) -> DataFrame:
-    """Running counts of identical messages per window under a watermark of `grace`."""
+def value_counts(
+    source: DataFrame, size: str, grace: str, slide: str | None = None, delay: str | None = None
+) -> DataFrame:
+    """Running counts of identical messages per window, copies counted once."""
     window = F.window("ts", size, slide) if slide else F.window("ts", size)
     return (
-        keep_after_watermark(source.withWatermark("ts", grace), F.col("value").isNotNull())
+        keep_after_watermark(for_windows(source, size, grace, delay), F.col("value").isNotNull())
         .groupBy("value", window.alias("w"))
         .agg(F.count(F.lit(1)).alias("count"))
         .select("value", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
     )
 
 
-def concat_lines(source: DataFrame, size: str, grace: str) -> DataFrame:
+def concat_lines(source: DataFrame, size: str, grace: str, delay: str | None = None) -> DataFrame:
     """Final concatenations (append mode) with their printed line."""
-    counts = value_counts(source, size, grace)
+    counts = value_counts(source, size, grace, delay=delay)
     concat = F.repeat(F.col("value"), F.col("count").cast("int"))
     return counts.select(
         "value",
@@ -175,9 +198,9 @@ def concat_lines(source: DataFrame, size: str, grace: str) -> DataFrame:
     )
 
 
-def string_lists(source: DataFrame, size: str, grace: str) -> DataFrame:
+def string_lists(source: DataFrame, size: str, grace: str, delay: str | None = None) -> DataFrame:
     """Growing lists of identical raw strings per window (update mode)."""
-    counts = value_counts(source, size, grace)
+    counts = value_counts(source, size, grace, delay=delay)
     return counts.select(
         "value",
         "window_start",
@@ -206,7 +229,7 @@ def log_lines(source: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def log_batches(source: DataFrame, size: str = "10 seconds", grace: str = "86390 seconds") -> DataFrame:
     """Growing batches of identical log lines per window, with windowed key and JSON batch."""
-    accepted, _ = log_lines(source.withWatermark("ts", grace))
+    accepted, _ = log_lines(for_windows(source, size, grace))
     grouped = (
         accepted.groupBy(F.col("value").alias("key"), F.window("ts", size).alias("w"))
         .agg(F.count(F.lit(1)).alias("count"), F.first("message").alias("message"))
@@ -224,10 +247,10 @@ def log_batches(source: DataFrame, size: str = "10 seconds", grace: str = "86390
     )
 
 
-def sessions(source: DataFrame, key: str, gap: str, grace: str) -> DataFrame:
+def sessions(source: DataFrame, key: str, gap: str, grace: str, delay: str | None = None) -> DataFrame:
     """Final sessions per key (append mode); the end is the last record, not last + gap."""
     return (
-        keep_after_watermark(source.withWatermark("ts", grace), F.col(key).isNotNull())
+        keep_after_watermark(for_windows(source, gap, grace, delay), F.col(key).isNotNull())
         .groupBy(F.col(key).alias("key"), F.session_window("ts", gap).alias("s"))
         .agg(
             F.min("ts").alias("session_start"),
@@ -238,12 +261,14 @@ def sessions(source: DataFrame, key: str, gap: str, grace: str) -> DataFrame:
     )
 
 
-def window_messages(source: DataFrame, size: str = "10 minutes", grace: str = "10 minutes") -> DataFrame:
+def window_messages(
+    source: DataFrame, size: str = "10 minutes", grace: str = "10 minutes", delay: str | None = None
+) -> DataFrame:
     """Each producer's messages per window in arrival order (append mode: one row per alert)."""
     order = F.struct("ts", "partition", "offset")
     collected = F.collect_list(F.struct(order.alias("o"), F.struct(F.col("value").alias("message")).alias("i")))
     return (
-        keep_after_watermark(source.withWatermark("ts", grace), F.col("key").isNotNull())
+        keep_after_watermark(for_windows(source, size, grace, delay), F.col("key").isNotNull())
         .groupBy("key", F.window("ts", size).alias("w"))
         .agg(collected.alias("_c"), F.count(F.lit(1)).alias("count"))
         .select(
@@ -259,36 +284,11 @@ def window_messages(source: DataFrame, size: str = "10 minutes", grace: str = "1
 # ---------------------------------------------------------------- deliveries
 
 
-def requests_decoded(source: DataFrame) -> DataFrame:
-    """Decoded delivery requests of a stream (no de-duplication; a broker delivers each once)."""
-    parsed = source.withColumn("_d", decode_delivery(F.col("value")))
-    return parsed.select(
-        "key",
-        "value",
-        "ts",
-        "partition",
-        "offset",
-        is_object(F.col("_d")).alias("is_object"),
-        F.col("_d.uuid").alias("uuid"),
-        F.col("_d.queue").alias("queue"),
-        F.col("_d.context").alias("context"),
-        F.col("_d.time").alias("time"),
-        parse_due_time(F.col("_d.time")).alias("due_at"),
-    )
-
-
-def request_rejects(decoded: DataFrame) -> DataFrame:
-    """Requests with a problem and its reason."""
-    reason = (
-        F.when(F.col("value").isNull(), "null_value")
-        .when(~F.col("is_object"), "not_object")
-        .when(F.col("uuid").isNull(), "missing_uuid")
-        .when(F.col("queue").isNull(), "missing_queue")
-        .when(F.col("due_at").isNull(), "bad_time")
-    )
-    return decoded.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "ts", "value", "reason"
-    )
+def request_rejects(source: DataFrame, reasons: Sequence[str]) -> DataFrame:
+    """A stream's requests that have one of `reasons` as their first problem, copies once."""
+    decoded = decoded_requests(without_copies(source), dedupe=False)
+    rejected = decoded.select("partition", "offset", "ts", "value", request_reject_reason(decoded).alias("reason"))
+    return rejected.where(F.col("reason").isin(*reasons))
 
 
 def queue_batches(
@@ -296,7 +296,7 @@ def queue_batches(
 ) -> DataFrame:
     """Growing delivery batches per queue and hopping window (update mode)."""
     decoded = keep_after_watermark(
-        requests_decoded(source.withWatermark("ts", grace)),
+        decoded_requests(for_windows(source, size, grace), dedupe=False),
         F.col("is_object") & F.col("queue").isNotNull(),
     )
     order = F.struct("ts", "partition", "offset")
@@ -321,37 +321,9 @@ def queue_batches(
 def due_from_batches(source: DataFrame, as_of: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """(due deliveries of each batch record as JSON objects, rejected records and items)."""
     now = F.current_timestamp() if as_of is None else as_of
-    decoded = without_copies(source).select(
-        F.col("key").alias("batch_key"), "value", "partition", "offset",
-        decode_delivery_batch(F.col("value")).alias("items"),
-    )
-    items = decoded.select(
-        "batch_key", "partition", "offset", F.posexplode("items").alias("position", "item")
-    )
-    due_at = parse_due_time(F.col("item.time"))
-    due = items.where(F.col("item").isNotNull() & (due_at < now)).select(
-        "batch_key",
-        "partition",
-        "offset",
-        F.col("position").cast("int").alias("position"),
-        "item.uuid",
-        "item.queue",
-        "item.context",
-        "item.time",
-        due_at.alias("due_at"),
-        encode_json(F.col("item")).alias("result_json"),
-    )
-    bad_records = decoded.where(F.col("items").isNull()).select(
-        "partition", "offset", F.lit(None).cast("int").alias("position"),
-        F.when(F.col("value").isNull(), "null_value").otherwise("not_array").alias("reason"),
-        F.lit(None).cast("string").alias("uuid"),
-    )
-    bad_items = items.select(
-        "partition", "offset", F.col("position").cast("int").alias("position"),
-        F.when(F.col("item").isNull(), "null_item").when(due_at.isNull(), "bad_time").alias("reason"),
-        F.col("item.uuid").alias("uuid"),
-    ).where(F.col("reason").isNotNull())
-    return due, bad_records.unionByName(bad_items)
+    decoded = decoded_batches(without_copies(source), dedupe=False)
+    due = batch_items(decoded).where(F.col("due_at") < now).drop("ts")
+    return due, batch_rejects(decoded)
 
 
 def delayed_releases(
@@ -365,7 +337,7 @@ def delayed_releases(
     if event_time:
         source = source.withWatermark("ts", watermark)
     decoded = keep_after_watermark(
-        requests_decoded(source), F.col("is_object") & F.col("uuid").isNotNull()
+        decoded_requests(source, dedupe=False), F.col("is_object") & F.col("uuid").isNotNull()
     )
     held = decoded.select(
         "uuid",

@@ -62,7 +62,7 @@ def log_batches(
     batches = jobs.log_batches(source).select(
         F.col("window_key").alias("key"), F.col("batch_json").alias("value")
     )
-    _, rejected = jobs.log_lines(source)
+    _, rejected = jobs.log_lines(jobs.without_copies(source))
     return (
         jobs.start(batches, _ckpt(checkpoint_root, "log-batches"), "update",
                    each_batch=jobs.append_batches(out), **kw),
@@ -75,8 +75,8 @@ def log_sessions(
     grace: str = "24 hours", **kw
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Publish final log sessions as JSON arrays under a windowed key; rejected lines aside."""
-    accepted, _ = jobs.log_lines(source.withWatermark("ts", grace))
-    _, rejected = jobs.log_lines(source)
+    accepted, _ = jobs.log_lines(jobs.for_windows(source, gap, grace))
+    _, rejected = jobs.log_lines(jobs.without_copies(source))
     sessions = (
         accepted.groupBy(F.col("value").alias("key"), F.session_window("ts", gap).alias("s"))
         .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
@@ -114,9 +114,7 @@ def delivery_batches(
     batches = jobs.queue_batches(source).select(
         F.col("window_key").alias("key"), F.col("batch_json").alias("value")
     )
-    rejected = jobs.request_rejects(jobs.requests_decoded(source)).where(
-        F.col("reason").isin("null_value", "not_object", "missing_queue")
-    )
+    rejected = jobs.request_rejects(source, ["null_value", "not_object", "missing_queue"])
     return (
         jobs.start(batches, _ckpt(checkpoint_root, "batches"), "update",
                    each_batch=jobs.append_batches(out), **kw),
@@ -146,9 +144,7 @@ def delayed_delivery(
         encode_json(F.struct("uuid", "queue", "context", "time")).alias("value"),
         "released_at",
     )
-    rejected = jobs.request_rejects(jobs.requests_decoded(source)).where(
-        F.col("reason").isin("null_value", "not_object", "missing_uuid")
-    )
+    rejected = jobs.request_rejects(source, ["null_value", "not_object", "missing_uuid"])
     return (
         jobs.start(record, _ckpt(checkpoint_root, "releases"), path=out, fmt="json", **kw),
         jobs.start(rejected, _ckpt(checkpoint_root, "release-rejects"), path=rejects_out, **kw),
