@@ -1,6 +1,8 @@
 """Run a job from the command line: read a folder of topic tables, write the result.
 
     python -m busline.cli <job> <input folder> <output folder> [--format parquet|json]
+
+Running streams have a command of their own: `python -m busline.streaming.cli`.
 """
 
 from __future__ import annotations

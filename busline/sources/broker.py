@@ -25,10 +25,13 @@ def publish(records: DataFrame, bootstrap_servers: str) -> None:
     records.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()
 
 
-def publish_stream(records: DataFrame, bootstrap_servers: str, checkpoint: str) -> StreamingQuery:
+def publish_stream(
+    records: DataFrame, bootstrap_servers: str, checkpoint: str, output_mode: str = "append"
+) -> StreamingQuery:
     """Write (topic, key, value) records from a stream, resuming from its checkpoint."""
     return (
         records.writeStream.format("kafka")
+        .outputMode(output_mode)
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("checkpointLocation", checkpoint)
         .start()

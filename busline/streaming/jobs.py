@@ -281,6 +281,34 @@ def window_messages(
     )
 
 
+def window_fold(
+    source: DataFrame,
+    key: str,
+    size: str,
+    initial: Column,
+    step: Callable[[Column, Column], Column],
+    grace: str,
+    delay: str | None = None,
+) -> DataFrame:
+    """A caller's fold over each key's records of each window, in arrival order (update or append mode).
+
+    `step(acc, record)` gets the accumulator and a struct of the record's columns, as in the table form.
+    """
+    order, record = F.struct("ts", "partition", "offset"), F.struct("key", "value", "ts", "partition", "offset")
+    grouped = (
+        keep_after_watermark(for_windows(source, size, grace, delay), F.col(key).isNotNull())
+        .groupBy(key, F.window("ts", size).alias("w"))
+        .agg(F.collect_list(F.struct(order.alias("o"), record.alias("r"))).alias("_c"))
+    )
+    records = F.transform(F.array_sort("_c"), lambda e: e["r"])
+    return grouped.select(
+        key,
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        F.aggregate(records, initial, step).alias("result"),
+    )
+
+
 # ---------------------------------------------------------------- deliveries
 
 
