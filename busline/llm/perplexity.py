@@ -4,13 +4,19 @@ The model is over characters and of order 3. It is counted on all trusted docume
 share, which sets each language's threshold: the quantile of its perplexities. A document above its
 language's threshold is rejected.
 
+Insults in ordinary prose hardly raise a whole text's perplexity. A second model of the same kind, of
+texts labelled toxic, brings them out: a text's toxicity sums how much likelier that model finds its
+characters, counting only those that it finds clearly likelier. By chance this sum grows with the
+square root of a text's length, so it is divided by that. Its thresholds come from the same held-out
+texts. Without labelled toxic texts toxicity is 0.
+
 No task needs the model or the corpus as a whole. Documents are turned into blocks of trigrams with
 the documents that hold them; the blocks are dealt to shards by trigram, joined there with that
 shard's log-probabilities, and each document's sums from all shards are added up.
 
 Texts of fewer than 40 characters say too little to be judged and are kept, and so are empty and null
-ones, which have no perplexity. Null is a language of its own; a language
-without held-out text keeps all. Repeated rows are scored alike.
+ones, which have no scores. Null is a language of its own; a language without held-out text keeps
+all. Repeated rows are scored alike.
 """
 
 from __future__ import annotations
@@ -28,6 +34,8 @@ from busline.llm.words import from_planes, in_parts, to_planes
 
 QUANTILE = 0.995
 JUDGED_CHARS = 40
+# The least difference of log-probabilities that counts towards toxicity.
+CLEARLY_LIKELIER = 1.0
 HELD_OUT_FIFTH = 0
 SHARDS = 32
 # Marks before and after a text: Unicode's noncharacters, which texts do not hold.
@@ -80,21 +88,22 @@ def _opened(row: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
     return from_planes(row.ids, np.int64), grams, gram, np.cumsum(from_planes(row.steps, np.int32)), from_planes(row.times, np.int32)
 
 
-def _counted(blocks: DataFrame, trusted: DataFrame) -> DataFrame:
-    """How often each trigram occurs in the trusted documents; each shard learns which those are."""
-    chosen = trusted.select(F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1))).alias("shard"), "doc_id")
+def _counted(blocks: DataFrame, labelled: DataFrame) -> DataFrame:
+    """How often each trigram occurs in `labelled` documents, toxic or not; each shard learns which those are."""
+    chosen = labelled.select(F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1))).alias("shard"), "doc_id", "toxic")
 
     def counted(mine: pd.DataFrame, ids: pd.DataFrame) -> pd.DataFrame:
-        wanted, parts = np.sort(ids["doc_id"].to_numpy()), []
+        groups = {toxic: np.sort(group.to_numpy()) for toxic, group in ids.groupby("toxic")["doc_id"]}
+        parts = [pd.DataFrame({"toxic": np.zeros(0, bool), "gram": np.zeros(0, np.int64), "n": np.zeros(0, np.int64)})]
         for row in mine.itertuples():
             docs, grams, gram, owner, times = _opened(row)
-            own = np.isin(docs, wanted)[owner] if len(docs) else np.zeros(0, bool)
-            parts.append(pd.Series(np.bincount(gram[own], times[own], len(grams)), grams))
-        total = pd.concat(parts).groupby(level=0).sum() if parts else pd.Series([], dtype="float64")
-        total = total[total > 0]
-        return pd.DataFrame({"gram": total.index.astype("int64"), "n": total.to_numpy().astype("int64")})
+            for toxic, group in groups.items():
+                own = np.isin(docs, group)[owner]
+                n = np.bincount(gram[own], times[own], len(grams)).astype("int64")
+                parts.append(pd.DataFrame({"toxic": toxic, "gram": grams[n > 0], "n": n[n > 0]}))
+        return pd.concat(parts).groupby(["toxic", "gram"], as_index=False)["n"].sum()
 
-    return blocks.groupBy("shard").cogroup(chosen.groupBy("shard")).applyInPandas(counted, "gram long, n long")
+    return blocks.groupBy("shard").cogroup(chosen.groupBy("shard")).applyInPandas(counted, "toxic boolean, gram long, n long")
 
 
 def _order(counts: DataFrame, context: Column, name: str) -> tuple[DataFrame, DataFrame]:
@@ -131,10 +140,13 @@ def log_probabilities(counts: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.select("gram", F.log(p3).alias("logp"))
 
 
-def perplexities(documents: DataFrame, trusted: DataFrame) -> DataFrame:
-    """`doc_id`, `perplexity` per character and `n` characters of every text, by a model of the `trusted` documents."""
+def scores(documents: DataFrame, labelled: DataFrame) -> DataFrame:
+    """`doc_id`, `perplexity` per character, `toxicity` and `n` characters of every text.
+
+    `labelled` holds the `doc_id` of the documents to learn from and whether they are `toxic` or trusted.
+    """
     blocks = written(_blocks(documents), "trigram-blocks")
-    counts = written(_counted(blocks, trusted), "trigram-counts")
+    counts = written(_counted(blocks, labelled), "trigram-counts")
 
     def distinct(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"gram": np.unique(np.concatenate([from_planes(g, np.int64) for g in rows["grams"]]))})
@@ -143,39 +155,53 @@ def perplexities(documents: DataFrame, trusted: DataFrame) -> DataFrame:
         known, parts = known.sort_values("gram"), []
         for row in mine.itertuples():
             docs, grams, gram, owner, times = _opened(row)
-            logp = known["logp"].to_numpy()[np.searchsorted(known["gram"].to_numpy(), grams)]
+            at = np.searchsorted(known["gram"].to_numpy(), grams)
             n = np.bincount(owner, times, len(docs))
-            parts.append(pd.DataFrame({"doc_id": docs, "logp": np.bincount(owner, times * logp[gram], len(docs)), "n": n.astype("int64")})[n > 0])
-        return pd.concat(parts) if parts else pd.DataFrame({"doc_id": [], "logp": [], "n": []})
+            sums = {c: np.bincount(owner, times * known[c].to_numpy()[at][gram], len(docs)) for c in ("logp", "likelier")}
+            parts.append(pd.DataFrame({"doc_id": docs, **sums, "n": n.astype("int64")})[n > 0])
+        return pd.concat(parts) if parts else pd.DataFrame({"doc_id": [], "logp": [], "likelier": [], "n": []})
 
     wanted = blocks.select("shard", "grams").groupBy("shard").applyInPandas(distinct, "gram long")
     gram = F.col("gram")
     shard = (gram.bitwiseXOR(F.shiftright(gram, _BITS)).bitwiseXOR(F.shiftright(gram, 2 * _BITS)) % SHARDS).cast("int")
-    known = written(log_probabilities(counts, wanted).withColumn("shard", shard), "trigram-logs")
-    sums = blocks.groupBy("shard").cogroup(known.groupBy("shard")).applyInPandas(summed, "doc_id long, logp double, n long")
-    return sums.groupBy("doc_id").agg(F.exp(-F.sum("logp") / F.sum("n")).alias("perplexity"), F.sum("n").alias("n"))
+    usual, toxic = counts.where("not toxic"), counts.where("toxic")
+    known = log_probabilities(usual, wanted).withColumn("likelier", F.lit(0.0))
+    if not toxic.isEmpty():
+        more = F.col("toxic_logp") - F.col("logp")
+        known = known.join(log_probabilities(toxic, wanted).withColumnRenamed("logp", "toxic_logp"), "gram")
+        known = known.select("gram", "logp", F.when(more > CLEARLY_LIKELIER, more).otherwise(0.0).alias("likelier"))
+    known = written(known.withColumn("shard", shard), "trigram-logs")
+    sums = blocks.groupBy("shard").cogroup(known.groupBy("shard")).applyInPandas(summed, "doc_id long, logp double, likelier double, n long")
+    return sums.groupBy("doc_id").agg(
+        F.exp(-F.sum("logp") / F.sum("n")).alias("perplexity"), (F.sum("likelier") / F.sqrt(F.sum("n"))).alias("toxicity"), F.sum("n").alias("n")
+    )
 
 
 def classified(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
-    """Per document `lang`, `perplexity`, its language's `threshold` and whether it is `kept`.
+    """Per document `lang`, `perplexity`, `toxicity`, its language's limits of both and whether it is `kept`.
 
     Trusted are documents that `labels` calls of quality 1 and not toxic, and never otherwise.
     """
-    good = F.coalesce((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), F.lit(False))
-    trusted = labels.groupBy("doc_id").agg(F.min(good).alias("good")).where("good")
+    toxic = F.coalesce(F.col("toxic"), F.lit(0)) != 0
+    good = F.coalesce((F.col("quality") == 1) & ~toxic, F.lit(False))
+    labelled = labels.groupBy("doc_id").agg(F.min(good).alias("good"), F.max(toxic).alias("toxic")).where("good or toxic")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == HELD_OUT_FIFTH
-    scores = written(perplexities(documents, trusted.where(~held_out)), "perplexities")
-    scored = documents.select("doc_id", "lang").join(scores, "doc_id", "left")
+    known = written(scores(documents, labelled.where(~held_out)), "text-scores")
+    scored = documents.select("doc_id", "lang").join(known, "doc_id", "left")
     judged = F.col("n") > JUDGED_CHARS
     limits = (
-        scored.where(judged).join(trusted.where(held_out).select("doc_id"), "doc_id", "left_semi")
+        scored.where(judged).join(labelled.where(held_out & F.col("good")).select("doc_id"), "doc_id", "left_semi")
         .groupBy(F.col("lang").alias("of"))
-        .agg(F.percentile_approx("perplexity", quantile, 10_000).alias("threshold"))
+        .agg(
+            F.percentile_approx("perplexity", quantile, 10_000).alias("threshold"),
+            F.percentile_approx("toxicity", quantile, 10_000).alias("toxic_threshold"),
+        )
     )
-    rejected = F.coalesce(judged & (F.col("perplexity") > F.col("threshold")), F.lit(False))
+    above = (F.col("perplexity") > F.col("threshold")) | (F.col("toxicity") > F.col("toxic_threshold"))
+    rejected = F.coalesce(judged & above, F.lit(False))
     return scored.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").withColumn("kept", ~rejected).drop("of", "n")
 
 
 def classified_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's perplexity under a model of the labelled good ones, and the verdict on it."""
+    """Every document's perplexity and toxicity by models of the labelled ones, and the verdict on it."""
     return classified(table(spark, folder, "documents"), table(spark, folder, "labels"))
