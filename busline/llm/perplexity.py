@@ -47,13 +47,17 @@ def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     """Sorted distinct pairs of trigram and text number, and how often each occurs."""
     points = np.frombuffer("".join(f"{_START}{_START}{t}{_END}" if t else "" for t in texts).encode("utf-32-le"), np.uint32)
     lengths = np.array([len(t) + 3 if t else 0 for t in texts])
-    text = np.repeat(np.arange(len(texts)), lengths)
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
     present = np.zeros(int(points.max(initial=0)) + 1, bool)
     present[points] = True
     letters = np.flatnonzero(present)
     small = (np.cumsum(present) - 1)[points]
-    keys = ((small[:-2] * len(letters) + small[1:-1]) * len(letters) + small[2:]) * len(texts) + text[2:]
-    keys = np.sort(keys[text[2:] == text[:-2]])
+    keys = small[:-2].copy()
+    for factor, digit in ((len(letters), small[1:-1]), (len(letters), small[2:]), (len(texts), text[2:])):
+        keys *= factor
+        keys += digit
+    keys = keys[text[2:] == text[:-2]]
+    keys.sort()
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
     grams, owner = np.divmod(keys[first], len(texts))
     high, low = np.divmod(grams, len(letters))
@@ -62,19 +66,27 @@ def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return grams, owner, np.diff(np.append(first, len(keys)))
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return pa.compress(to_planes(values.astype(np.int32)), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, count: int) -> np.ndarray:
+    return from_planes(pa.decompress(packed, 4 * count, "zstd", asbytes=True), np.int32)
+
+
 def _blocks(documents: DataFrame) -> DataFrame:
     """Blocks of documents: per shard its trigrams, in how many documents each is, which, and how often."""
 
     def blocked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for batch in batches for part in in_parts(batch, 1, 1 << 22)):
+        for batch in (part for batch in batches for part in in_parts(batch, 1, 1 << 21)):
             ids, rows = to_planes(batch.column(0).to_numpy(zero_copy_only=False)), []
             grams, owner, times = _trigrams(batch.column(1).to_pylist())
             shard = (grams ^ (grams >> _BITS) ^ (grams >> 2 * _BITS)) % SHARDS
             for number in range(SHARDS):
                 own = np.flatnonzero(shard == number)
                 distinct, sizes = np.unique(grams[own], return_counts=True)
-                steps = np.diff(owner[own], prepend=0).astype(np.int32)
-                rows.append((number, ids, to_planes(distinct), to_planes(sizes.astype(np.int32)), to_planes(steps), to_planes(times[own].astype(np.int32))))
+                steps = np.diff(owner[own], prepend=0)
+                rows.append((number, ids, to_planes(distinct), to_planes(sizes.astype(np.int32)), _packed(steps), _packed(times[own])))
             kinds = [pa.int32(), *[pa.binary()] * 5]
             yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(zip(*rows), kinds)], ["shard", "ids", "grams", "sizes", "steps", "times"])
 
@@ -85,7 +97,7 @@ def _opened(row: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
     """A block's document ids and trigrams, and for each pair of both the numbers of either and the count."""
     grams = from_planes(row.grams, np.int64)
     gram = np.repeat(np.arange(len(grams)), from_planes(row.sizes, np.int32))
-    return from_planes(row.ids, np.int64), grams, gram, np.cumsum(from_planes(row.steps, np.int32)), from_planes(row.times, np.int32)
+    return from_planes(row.ids, np.int64), grams, gram, np.cumsum(_unpacked(row.steps, len(gram))), _unpacked(row.times, len(gram))
 
 
 def _counted(blocks: DataFrame, labelled: DataFrame) -> DataFrame:
