@@ -16,7 +16,7 @@ from busline.llm.tables import table, tokenizer_definition, written
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose perplexity is usual for good text of their language."""
+    """Documents whose perplexity and toxicity are usual for good text of their language."""
     rejected = perplexity.classified(docs, table(spark, folder, "labels")).where("not kept").select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
