@@ -1,8 +1,8 @@
 """Quality classifier: perplexity under an interpolated modified Kneser-Ney model of trusted text.
 
 The model is over characters and of order 3. It is counted on all trusted documents but a held-out
-share, which sets each language's threshold: the quantile of its perplexities. A document above its
-language's threshold is rejected.
+share, which sets each language's threshold: the quantile of its perplexities and a margin, since few
+texts show a quantile only roughly. A document above its language's threshold is rejected.
 
 Insults in ordinary prose hardly raise a whole text's perplexity. A second model of the same kind, of
 texts labelled toxic, brings them out: a text's toxicity sums how much likelier that model finds its
@@ -33,6 +33,7 @@ from busline.llm.tables import table, written
 from busline.llm.words import from_planes, in_parts, to_planes
 
 QUANTILE = 0.995
+MARGIN = 1.25
 JUDGED_CHARS = 40
 # The least difference of log-probabilities that counts towards toxicity.
 CLEARLY_LIKELIER = 1.0
@@ -189,7 +190,7 @@ def scores(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     )
 
 
-def classified(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
+def classified(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
     """Per document `lang`, `perplexity`, `toxicity`, its language's limits of both and whether it is `kept`.
 
     Trusted are documents that `labels` calls of quality 1 and not toxic, and never otherwise.
@@ -205,8 +206,8 @@ def classified(documents: DataFrame, labels: DataFrame, quantile: float = QUANTI
         scored.where(judged).join(labelled.where(held_out & F.col("good")).select("doc_id"), "doc_id", "left_semi")
         .groupBy(F.col("lang").alias("of"))
         .agg(
-            F.percentile_approx("perplexity", quantile, 10_000).alias("threshold"),
-            F.percentile_approx("toxicity", quantile, 10_000).alias("toxic_threshold"),
+            (F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold"),
+            (F.percentile_approx("toxicity", quantile, 10_000) * margin).alias("toxic_threshold"),
         )
     )
     above = (F.col("perplexity") > F.col("threshold")) | (F.col("toxicity") > F.col("toxic_threshold"))
