@@ -8,7 +8,9 @@ Insults in ordinary prose hardly raise a whole text's perplexity. A second model
 texts labelled toxic, brings them out: a text's toxicity sums how much likelier that model finds its
 characters, counting only those that it finds clearly likelier. By chance this sum grows with the
 square root of a text's length, so it is divided by that. Its thresholds come from the same held-out
-texts. Without labelled toxic texts toxicity is 0.
+texts. Three characters tell noise well but miss insults made of a language's usual syllables, so whole
+words are weighed too, for each language; see `toxicity`. Their threshold is the quantile without a
+margin. Without labelled toxic texts both scores are 0.
 
 No task needs the model or the corpus as a whole. Documents are turned into blocks of trigrams with
 the documents that hold them; the blocks are dealt to shards by trigram, joined there with that
@@ -30,6 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from busline.llm.tables import table, written
+from busline.llm.toxicity import toxic_words
 from busline.llm.words import from_planes, in_parts, to_planes
 
 QUANTILE = 0.995
@@ -191,7 +194,7 @@ def scores(documents: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def classified(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
-    """Per document `lang`, `perplexity`, `toxicity`, its language's limits of both and whether it is `kept`.
+    """Per document `lang`, `perplexity`, `toxicity`, `toxic_words`, its language's limits of each and whether it is `kept`.
 
     Trusted are documents that `labels` calls of quality 1 and not toxic, and never otherwise.
     """
@@ -199,8 +202,11 @@ def classified(documents: DataFrame, labels: DataFrame, quantile: float = QUANTI
     good = F.coalesce((F.col("quality") == 1) & ~toxic, F.lit(False))
     labelled = labels.groupBy("doc_id").agg(F.min(good).alias("good"), F.max(toxic).alias("toxic")).where("good or toxic")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == HELD_OUT_FIFTH
-    known = written(scores(documents, labelled.where(~held_out)), "text-scores")
-    scored = documents.select("doc_id", "lang").join(known, "doc_id", "left")
+    learnt = labelled.where(~held_out)
+    known = scores(documents, learnt)
+    words = F.when(F.length("text") > 0, toxic_words(documents, learnt)).alias("toxic_words")
+    scored = documents.select("doc_id", "lang", words).join(known, "doc_id", "left")
+    scored = written(scored.select("doc_id", "lang", "perplexity", "toxicity", "toxic_words", "n"), "text-scores")
     judged = F.col("n") > JUDGED_CHARS
     limits = (
         scored.where(judged).join(labelled.where(held_out & F.col("good")).select("doc_id"), "doc_id", "left_semi")
@@ -208,10 +214,11 @@ def classified(documents: DataFrame, labels: DataFrame, quantile: float = QUANTI
         .agg(
             (F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold"),
             (F.percentile_approx("toxicity", quantile, 10_000) * margin).alias("toxic_threshold"),
+            F.percentile_approx("toxic_words", quantile, 10_000).alias("toxic_words_threshold"),
         )
     )
     above = (F.col("perplexity") > F.col("threshold")) | (F.col("toxicity") > F.col("toxic_threshold"))
-    rejected = F.coalesce(judged & above, F.lit(False))
+    rejected = F.coalesce(judged & above, F.lit(False)) | F.coalesce(judged & (F.col("toxic_words") > F.col("toxic_words_threshold")), F.lit(False))
     return scored.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").withColumn("kept", ~rejected).drop("of", "n")
 
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
-_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 _SEGMENT = 1 << 20
 
@@ -74,7 +74,7 @@ class Words:
         last[:-1] &= ~solid[1:] | edge[1:-1]
         self.starts, self.ends = np.flatnonzero(first), np.flatnonzero(last) + 1
         self.bounds = np.searchsorted(self.starts, text_bounds)
-        self.hashes = self._hashed(_LOWER[self.raw] if lower else self.raw, solid)
+        self.hashes = self._hashed(LOWER[self.raw] if lower else self.raw, solid)
 
     def _hashed(self, raw: np.ndarray, solid: np.ndarray) -> np.ndarray:
         """Word hashes, a segment of about a million bytes at a time to bound the memory."""

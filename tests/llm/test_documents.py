@@ -142,6 +142,22 @@ def test_classifier_rejects_toxic_prose(spark):
     assert sum(kept[i] for i in range(300, 400) if i % 10) >= 80
 
 
+def test_classifier_rejects_toxic_prose_of_a_rarer_language(spark):
+    draw = random.Random(6)
+    parts = {"en": ["ba", "do", "ri", "en"], "xx": ["zuk", "wop", "kig", "fuz", "ig"]}
+    words = lambda lang: ["".join(draw.choices(parts[lang], k=3)) for _ in range(120)]
+    # Every fifth text holds made-up insults, which in the rarer language are built from its usual syllables.
+    insults = {"en": ["grumpf", "snarlo"], "xx": ["fuzfuzwop", "fuzfuzig", "fuzfuzkig"]}
+    plain = lambda lang: [w for w in words(lang) if not w.startswith("fuzfuz")]
+    langs = ["xx" if i % 4 == 0 else "en" for i in range(1200)]
+    rows = [(i, " ".join(plain(lang) + insults[lang] * (i % 5 == 0)), lang) for i, lang in enumerate(langs)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(800)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id: r.kept for r in perplexity.classified(docs, labels).collect()}
+    assert not any(kept[i] for i in range(800, 1200, 20))
+    assert sum(kept[i] for i in range(804, 1200, 4) if i % 5) >= 70
+
+
 def test_operators_take_empty_tables(documents, spark):
     empty = documents.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
