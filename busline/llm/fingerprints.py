@@ -5,9 +5,14 @@ give the hash of any span, so equal spans are found without reading them, and th
 extension of two texts by binary search over its length.
 
 A fingerprint keeps, besides the length and the hash of the whole text, the hashes of prefixes and of
-suffixes at distances of one power of two, 17 to 32 of each for long texts. From two fingerprints
-alone a binary search gives how much the texts share at the start and at the end; their likeness is
-that share of the longer text. Equal texts have equal fingerprints and a likeness of 1.
+suffixes at distances of one power of two, 17 to 32 of each for long texts, and the hashes of all
+spans that the text falls into when it is cut where the hash of the last eight code points says so. An
+edit changes only the spans around it; equal passages fall into equal spans wherever they stand.
+
+From two fingerprints alone a binary search gives how much the texts share at the start and at the end,
+and their equal spans how much they share anywhere. Their likeness is the greater of both as a share of
+the longer text. Equal texts have equal fingerprints and a likeness of 1. Spans have some 32 code points
+at any length of text, so a fingerprint takes about a third of its text's size.
 
 Null and empty texts have one fingerprint, of length 0. Texts are hashed by code points.
 """
@@ -24,6 +29,8 @@ from pyspark.sql import functions as F
 PRIME = (1 << 31) - 1
 BASES = (1_103_515_245, 747_796_405)
 CHECKPOINTS = 32
+# Code points that decide on a cut, how many places there are to a cut, and the longest span.
+CUT_BY, CUT_EVERY, LONGEST_SPAN = 8, 32, 256
 _LANE = 1 << 10
 
 
@@ -71,14 +78,40 @@ def _step(length: int) -> int:
     return 1 << max(0, (max(0, length - 1) // CHECKPOINTS).bit_length())
 
 
+def _spans(prefixes: Prefixes) -> str:
+    """Hash and length less 1 of each span between cuts that the content sets, as 8 and 2 hexadecimal digits."""
+    length = len(prefixes.sums) - 1
+    ends = np.arange(CUT_BY, length)
+    cuts = ends[prefixes.span(ends - CUT_BY, ends) % np.uint64(CUT_EVERY) == 0]
+    edges = np.concatenate([[0], cuts, [length]])
+    # Where no cut comes for long, as in a repeated character, spans of the greatest length follow each other.
+    pieces = -(-np.diff(edges) // LONGEST_SPAN)
+    first = np.repeat(np.cumsum(pieces) - pieces, pieces)
+    starts = np.repeat(edges[:-1], pieces) + (np.arange(len(first)) - first) * LONGEST_SPAN
+    stops = np.append(starts[1:], length)[: len(starts)]
+    packed = np.empty((len(starts), 5), np.uint8)
+    packed[:, :4] = prefixes.span(starts, stops).astype(">u4").view(np.uint8).reshape(-1, 4)
+    packed[:, 4] = stops - starts - 1
+    return packed.tobytes().hex()
+
+
+def _shared_spans(one: str, other: str) -> int:
+    """How many code points lie in spans that both texts have, each as often as both have it."""
+    (spans, times), (others, other_times) = (
+        np.unique(np.frombuffer(bytes.fromhex(s), np.uint8).reshape(-1, 5).astype(np.int64) @ (1 << np.arange(32, -1, -8)), return_counts=True) for s in (one, other)
+    )
+    both, at, other_at = np.intersect1d(spans, others, assume_unique=True, return_indices=True)
+    return int(((both & 255) + 1) @ np.minimum(times[at], other_times[other_at]))
+
+
 def fingerprint_of(text: str) -> str:
-    """`length:hash:prefix hashes:suffix hashes`, the hashes in hexadecimal, the shortest first."""
+    """`length:hash:prefix hashes:suffix hashes:spans`, in hexadecimal but for the length; see `_spans`."""
     first, second = (Prefixes(text, base) for base in BASES)
     length = len(text)
     at = np.arange(_step(length), length + 1, _step(length))
     prefixes = "".join(f"{h:08x}" for h in first.sums[at].tolist())
     suffixes = "".join(f"{h:08x}" for h in first.span(length - at, np.full(len(at), length)).tolist())
-    return f"{length}:{int(first.sums[-1]):08x}{int(second.sums[-1]):08x}:{prefixes}:{suffixes}"
+    return f"{length}:{int(first.sums[-1]):08x}{int(second.sums[-1]):08x}:{prefixes}:{suffixes}:{_spans(first)}"
 
 
 def _shared(one: str, other: str, steps: tuple[int, int]) -> int:
@@ -100,11 +133,11 @@ def _shared(one: str, other: str, steps: tuple[int, int]) -> int:
 def likeness_of(one: str, other: str) -> float:
     if one == other:
         return 1.0
-    (n, _, *hashes), (m, _, *others) = one.split(":"), other.split(":")
+    (n, _, *hashes, spans), (m, _, *others, other_spans) = one.split(":"), other.split(":")
     n, m = int(n), int(m)
     steps = _step(n), _step(m)
     shared = sum(_shared(a, b, steps) for a, b in zip(hashes, others))
-    return min(shared, n, m) / max(n, m)
+    return min(max(shared, _shared_spans(spans, other_spans)), n, m) / max(n, m)
 
 
 def fingerprint(text: Column) -> Column:
@@ -118,7 +151,7 @@ def fingerprint(text: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share of the longer text, from 0 to 1, that two fingerprints' texts have in common at their ends."""
+    """The share of the longer text, from 0 to 1, that two fingerprints' texts have in common."""
 
     @F.pandas_udf("double")
     def compared(first: pd.Series, second: pd.Series) -> pd.Series:

@@ -176,3 +176,16 @@ def test_fingerprints():
     assert likeness_of(fingerprint_of(text), fingerprint_of("")) == 0
     one, other = Prefixes("xxhello world", 31), Prefixes("hello there", 31)
     assert common_extension(one, other, 2, 0) == len("hello ")
+
+
+def test_likeness_counts_what_stands_between_edits():
+    draw = random.Random(8)
+    words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(2000)]
+    for count, least in ((2000, 0.8), (300, 0.7)):
+        text = words[:count]
+        edited = ["first", *text[1:-1], "last"]
+        edited[50::100] = ["edit"] * len(edited[50::100])
+        assert least <= likeness_of(fingerprint_of(" ".join(text)), fingerprint_of(" ".join(edited))) < 1
+    moved = words[1000:] + words[:1000]
+    assert likeness_of(fingerprint_of(" ".join(words)), fingerprint_of(" ".join(moved))) > 0.95
+    assert likeness_of(fingerprint_of(" ".join(words[:1000])), fingerprint_of(" ".join(words[1000:]))) < 0.05
