@@ -22,9 +22,10 @@ def of_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares at least 80 % of its five-word shingles: the smallest id."""
+    """One document of each group that shares at least 80 % of its five-word shingles: the smallest id, one row of it."""
     kept = minhash.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    # A repeated row left here would lose its text as a repeated passage.
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from busline.llm import minhash, mixing, packing, passages, perplexity, token_counts
 from busline.llm.byte_bpe import ByteBpe
 from busline.llm.fingerprints import Prefixes, common_extension, fingerprint_of, likeness_of
@@ -189,3 +190,11 @@ def test_likeness_counts_what_stands_between_edits():
     moved = words[1000:] + words[:1000]
     assert likeness_of(fingerprint_of(" ".join(words)), fingerprint_of(" ".join(moved))) > 0.95
     assert likeness_of(fingerprint_of(" ".join(words[:1000])), fingerprint_of(" ".join(words[1000:]))) < 0.05
+
+
+def test_pipeline_keeps_a_repeated_row_once(spark):
+    text = " ".join(f"word{i}" for i in range(80))
+    docs = spark.createDataFrame([(1, text, 0), (1, text, 0), (2, "another text", 0)], "doc_id long, text string, n_chars long")
+    single = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    rows = corpus_pipeline.without_repeated_passages(spark, single, "").collect()
+    assert sorted((r.doc_id, r.text) for r in rows) == [(1, text), (2, "another text")]
