@@ -17,8 +17,8 @@ the documents that hold them; the blocks are dealt to shards by trigram, joined
 shard's log-probabilities, and each document's sums from all shards are added up.
 
 Texts of fewer than 40 characters say too little to be judged and are kept, and so are empty and null
-ones, which have no scores. Null is a language of its own; a language without held-out text keeps
-all. Repeated rows are scored alike.
+ones, which have no scores. Null is a language of its own; a language with fewer than ten held-out
+texts takes the thresholds of all languages together. Repeated rows are scored alike.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ from busline.llm.words import from_planes, in_parts, to_planes
 QUANTILE = 0.995
 MARGIN = 1.25
 JUDGED_CHARS = 40
+FEWEST_HELD_OUT = 10
 # The least difference of log-probabilities that counts towards toxicity.
 CLEARLY_LIKELIER = 1.0
 HELD_OUT_FIFTH = 0
@@ -208,18 +209,19 @@ def classified(documents: DataFrame, labels: DataFrame, quantile: float = QUANTI
     scored = documents.select("doc_id", "lang", words).join(known, "doc_id", "left")
     scored = written(scored.select("doc_id", "lang", "perplexity", "toxicity", "toxic_words", "n"), "text-scores")
     judged = F.col("n") > JUDGED_CHARS
-    limits = (
-        scored.where(judged).join(labelled.where(held_out & F.col("good")).select("doc_id"), "doc_id", "left_semi")
-        .groupBy(F.col("lang").alias("of"))
-        .agg(
-            (F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold"),
-            (F.percentile_approx("toxicity", quantile, 10_000) * margin).alias("toxic_threshold"),
-            F.percentile_approx("toxic_words", quantile, 10_000).alias("toxic_words_threshold"),
-        )
-    )
+    measured = scored.where(judged).join(labelled.where(held_out & F.col("good")).select("doc_id"), "doc_id", "left_semi")
+    limits = {
+        "threshold": F.percentile_approx("perplexity", quantile, 10_000) * margin,
+        "toxic_threshold": F.percentile_approx("toxicity", quantile, 10_000) * margin,
+        "toxic_words_threshold": F.percentile_approx("toxic_words", quantile, 10_000),
+    }
+    own = measured.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("texts"), *[limit.alias(f"own_{name}") for name, limit in limits.items()])
+    general = measured.agg(*[limit.alias(f"any_{name}") for name, limit in limits.items()])
+    limited = scored.join(own.where(F.col("texts") >= FEWEST_HELD_OUT), F.col("lang").eqNullSafe(F.col("of")), "left").crossJoin(F.broadcast(general))
+    limited = limited.select(*scored.columns, *[F.coalesce(f"own_{name}", f"any_{name}").alias(name) for name in limits])
     above = (F.col("perplexity") > F.col("threshold")) | (F.col("toxicity") > F.col("toxic_threshold"))
     rejected = F.coalesce(judged & above, F.lit(False)) | F.coalesce(judged & (F.col("toxic_words") > F.col("toxic_words_threshold")), F.lit(False))
-    return scored.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").withColumn("kept", ~rejected).drop("of", "n")
+    return limited.withColumn("kept", ~rejected).drop("n")
 
 
 def classified_documents(spark: SparkSession, folder: str) -> DataFrame:

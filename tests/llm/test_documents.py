@@ -122,6 +122,8 @@ def test_classifier_rejects_noise_and_keeps_good_text(spark):
     good = lambda: " ".join("".join(draw.choices(["ba", "do", "ri", "en"], k=2)) for _ in range(60))
     noise = lambda: "".join(chr(draw.randint(33, 300)) for _ in range(300))
     rows = [(i, noise() if i % 10 == 0 else good(), "en") for i in range(200)] + [(200, None, "en"), (201, "", None), (202, "#", "en")]
+    # Languages without any labelled text.
+    rows += [(203, noise(), "xx"), (204, noise(), None), (205, good(), "xx")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(i, int(i % 10 != 0), None) for i in range(100)], "doc_id long, quality int, toxic int")
     kept = {r.doc_id: r.kept for r in perplexity.classified(docs, labels).collect()}
@@ -129,6 +131,7 @@ def test_classifier_rejects_noise_and_keeps_good_text(spark):
     assert not any(kept[i] for i in held_out if i % 10 == 0)
     assert sum(kept[i] for i in held_out if i % 10) >= 85
     assert kept[200] and kept[201] and kept[202]
+    assert not kept[203] and not kept[204] and kept[205]
 
 
 def test_classifier_rejects_toxic_prose(spark):
