@@ -16,8 +16,8 @@ No task needs the model or the corpus as a whole. Documents are turned into bloc
 the documents that hold them; the blocks are dealt to shards by trigram, joined there with that
 shard's log-probabilities, and each document's sums from all shards are added up.
 
-Texts of fewer than 40 characters say too little to be judged and are kept, and so are empty and null
-ones, which have no scores. Null is a language of its own; a language with fewer than ten held-out
+Texts of fewer than 40 characters say too little to be judged by their characters, so only their words
+are. Empty and null texts have no scores and are kept. Null is a language of its own; a language with fewer than ten held-out
 texts takes the thresholds of all languages together. Repeated rows are scored alike.
 """
 
@@ -209,10 +209,10 @@ def classified(documents: DataFrame, labels: DataFrame, quantile: float = QUANTI
     scored = documents.select("doc_id", "lang", words).join(known, "doc_id", "left")
     scored = written(scored.select("doc_id", "lang", "perplexity", "toxicity", "toxic_words", "n"), "text-scores")
     judged = F.col("n") > JUDGED_CHARS
-    measured = scored.where(judged).join(labelled.where(held_out & F.col("good")).select("doc_id"), "doc_id", "left_semi")
+    measured = scored.join(labelled.where(held_out & F.col("good")).select("doc_id"), "doc_id", "left_semi")
     limits = {
-        "threshold": F.percentile_approx("perplexity", quantile, 10_000) * margin,
-        "toxic_threshold": F.percentile_approx("toxicity", quantile, 10_000) * margin,
+        "threshold": F.percentile_approx(F.when(judged, F.col("perplexity")), quantile, 10_000) * margin,
+        "toxic_threshold": F.percentile_approx(F.when(judged, F.col("toxicity")), quantile, 10_000) * margin,
         "toxic_words_threshold": F.percentile_approx("toxic_words", quantile, 10_000),
     }
     own = measured.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("texts"), *[limit.alias(f"own_{name}") for name, limit in limits.items()])
@@ -220,7 +220,7 @@ def classified(documents: DataFrame, labels: DataFrame, quantile: float = QUANTI
     limited = scored.join(own.where(F.col("texts") >= FEWEST_HELD_OUT), F.col("lang").eqNullSafe(F.col("of")), "left").crossJoin(F.broadcast(general))
     limited = limited.select(*scored.columns, *[F.coalesce(f"own_{name}", f"any_{name}").alias(name) for name in limits])
     above = (F.col("perplexity") > F.col("threshold")) | (F.col("toxicity") > F.col("toxic_threshold"))
-    rejected = F.coalesce(judged & above, F.lit(False)) | F.coalesce(judged & (F.col("toxic_words") > F.col("toxic_words_threshold")), F.lit(False))
+    rejected = F.coalesce(judged & above, F.lit(False)) | F.coalesce(F.col("toxic_words") > F.col("toxic_words_threshold"), F.lit(False))
     return limited.withColumn("kept", ~rejected).drop("n")
 
 

@@ -139,11 +139,13 @@ def test_classifier_rejects_toxic_prose(spark):
     words = lambda: ["".join(draw.choices(["ba", "do", "ri", "en"], k=2)) for _ in range(60)]
     # Every tenth text holds two made-up insults among its words.
     rows = [(i, " ".join(words() + ["zukkig", "wopfuz"] * (i % 10 == 0)), "en") for i in range(400)]
+    rows += [(400, "zukkig wopfuz bado", "en"), (401, "bado rien", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(i, 1, int(i % 10 == 0)) for i in range(300)], "doc_id long, quality int, toxic int")
     kept = {r.doc_id: r.kept for r in perplexity.classified(docs, labels).collect()}
     assert not any(kept[i] for i in range(300, 400, 10))
     assert sum(kept[i] for i in range(300, 400) if i % 10) >= 80
+    assert not kept[400] and kept[401]
 
 
 def test_classifier_rejects_toxic_prose_of_a_rarer_language(spark):
