@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from busline.llm.mixing import word_count
-from busline.llm.tables import table, written
+from busline.llm.tables import row_id, table, written
 from busline.llm.words import WORD, Words, from_planes, in_parts, to_planes
 
 WINDOW_WORDS = 50
@@ -191,8 +191,8 @@ def without_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFra
     def cut(texts: pd.Series, starts: pd.Series) -> pd.Series:
         return pd.Series([t if s is None or t is None else _cut_out(t, s, window) for t, s in zip(texts, starts)], dtype=object)
 
-    starts = repeated_windows(documents, window).withColumnsRenamed({"doc_id": "repeated_id", "places": "repeated_starts"})
-    joined = documents.join(starts, F.col("doc_id") == F.col("repeated_id"), "left")
+    starts = repeated_windows(documents.select(row_id().alias("doc_id"), "text"), window).withColumnsRenamed({"doc_id": "repeated_id", "places": "repeated_starts"})
+    joined = documents.join(starts, row_id() == F.col("repeated_id"), "left")
     return joined.withColumn("text", cut("text", "repeated_starts")).select(*documents.columns)
 
 

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busline.llm.tables import table, written
+from busline.llm.tables import row_id, table, written
 from busline.llm.toxicity import toxic_words
 from busline.llm.words import from_planes, in_parts, to_planes
 
@@ -201,12 +201,12 @@ def classified(documents: DataFrame, labels: DataFrame, quantile: float = QUANTI
     """
     toxic = F.coalesce(F.col("toxic"), F.lit(0)) != 0
     good = F.coalesce((F.col("quality") == 1) & ~toxic, F.lit(False))
-    labelled = labels.groupBy("doc_id").agg(F.min(good).alias("good"), F.max(toxic).alias("toxic")).where("good or toxic")
+    labelled = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min(good).alias("good"), F.max(toxic).alias("toxic")).where("good or toxic")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == HELD_OUT_FIFTH
     learnt = labelled.where(~held_out)
-    known = scores(documents, learnt)
+    known = scores(documents.select(row_id().alias("doc_id"), "text"), learnt).withColumnRenamed("doc_id", "row_id")
     words = F.when(F.length("text") > 0, toxic_words(documents, learnt)).alias("toxic_words")
-    scored = documents.select("doc_id", "lang", words).join(known, "doc_id", "left")
+    scored = documents.select("doc_id", "lang", words, row_id().alias("row_id")).join(known, "row_id", "left")
     scored = written(scored.select("doc_id", "lang", "perplexity", "toxicity", "toxic_words", "n"), "text-scores")
     judged = F.col("n") > JUDGED_CHARS
     measured = scored.join(labelled.where(held_out & F.col("good")).select("doc_id"), "doc_id", "left_semi")

@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def row_id() -> Column:
+    """The `doc_id`, or for rows without one a number made from the text, from 2^62 on: equal texts share it."""
+    made = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return F.coalesce("doc_id", made)
+
+
 def tokenizer_definition(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
     """A vocabulary file's content, which travels to the executors with the job (1-2 MB)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:

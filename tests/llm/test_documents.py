@@ -146,6 +146,9 @@ def test_classifier_rejects_toxic_prose(spark):
     assert not any(kept[i] for i in range(300, 400, 10))
     assert sum(kept[i] for i in range(300, 400) if i % 10) >= 80
     assert not kept[400] and kept[401]
+    unnamed = docs.selectExpr("nullif(doc_id, 399) as doc_id", "text", "lang").coalesce(1)
+    rows = perplexity.classified(unnamed, labels).collect()
+    assert len(rows) == 402 and all(r.perplexity for r in rows)
 
 
 def test_classifier_rejects_toxic_prose_of_a_rarer_language(spark):
@@ -203,3 +206,10 @@ def test_pipeline_keeps_a_repeated_row_once(spark):
     single = corpus_pipeline.without_near_duplicates(spark, docs, "")
     rows = corpus_pipeline.without_repeated_passages(spark, single, "").collect()
     assert sorted((r.doc_id, r.text) for r in rows) == [(1, text), (2, "another text")]
+
+
+def test_repeated_passages_go_from_rows_without_an_id(spark):
+    shared = " ".join(f"word{i}" for i in range(40))
+    rows = [(2**60 + 1, f"one {shared}"), (None, f"two {shared}"), (2**60 + 3, "three"), (None, None)]
+    kept = passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), 30).collect()
+    assert Counter((r.doc_id, r.text and r.text.strip()) for r in kept) == Counter([(2**60 + 1, "one"), (None, "two"), (2**60 + 3, "three"), (None, None)])
