@@ -12,7 +12,8 @@ comparisons as it has members. Links are confirmed on whole sets, and each group
 component of links.
 
 A text with fewer words than a shingle is one shingle; a text without words, or null, is linked with
-nothing. Upper-case A-Z counts as lower case. Repeated rows are copies of each other.
+nothing. Upper-case A-Z counts as lower case. Repeated rows are copies of each other. Rows without a
+`doc_id` are compared under a number made from their text, which comes after usual ids.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from busline.llm.components import components
-from busline.llm.tables import table, written
+from busline.llm.tables import row_id, table, written
 from busline.llm.words import Words, in_parts, mixed
 
 SHINGLE_WORDS = 5
@@ -68,7 +69,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 def signatures(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """Per document, the size and a digest of its shingle set and a key for each of its bands."""
+    """Per document, the size and a digest of its shingle set, a key for each of its bands, and the id it was `given`."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salts = np.arange(BANDS, dtype=np.uint64) << np.uint64(32)
@@ -83,11 +84,12 @@ def signatures(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
                         keys = mixed(keys + row + salts)
                 bands.append(keys.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "digest", "bands"],
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64())), batch.column(2)],
+                ["doc_id", "n_shingles", "digest", "bands", "given"],
             )
 
-    return documents.select("doc_id", "text").mapInArrow(signed, "doc_id long, n_shingles long, digest binary, bands array<long>")
+    rows = documents.select(row_id().alias("id"), "text", F.col("doc_id").cast("long"))
+    return rows.mapInArrow(signed, "doc_id long, n_shingles long, digest binary, bands array<long>, given long")
 
 
 def sets_of(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
@@ -98,7 +100,7 @@ def sets_of(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
             sets = [s.view(np.int64) for s in shingle_sets(batch.column(1), size)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
-    wanted = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    wanted = documents.select(row_id().alias("doc_id"), "text").join(ids, "doc_id", "left_semi")
     return wanted.mapInArrow(listed, "doc_id long, shingles array<long>")
 
 
@@ -163,8 +165,10 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, percent: in
     rest = compared(_left_apart(to_hub, components(links), percent), sets).where(_similar(percent)).select("a", "b")
     found = components(links.union(rest))
     reached = classes.join(found, F.col("doc_id") == F.col("node"), "left").select("digest", F.coalesce("component", "doc_id").alias("component"))
-    result = signed.join(reached, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-    return result.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    component = F.coalesce("component", "doc_id")
+    return signed.join(reached, "digest", "left").select(
+        F.col("given").alias("doc_id"), "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
     quality classifier -> near-duplicates -> repeated passages -> source weights -> packing
 
 Each stage takes the session, what its predecessor kept and the folder of tables, and all but the
-last return the columns of `documents`.
+last return the columns of `documents`. Documents without a `doc_id` get one made from their text.
 """
 
 from __future__ import annotations
@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from busline.llm import minhash, mixing, packing, passages, perplexity
-from busline.llm.tables import table, tokenizer_definition, written
+from busline.llm.tables import row_id, table, tokenizer_definition, written
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose perplexity and toxicity are usual for good text of their language."""
+    docs = docs.withColumn("doc_id", row_id())
     rejected = perplexity.classified(docs, table(spark, folder, "labels")).where("not kept").select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares at least 80 % of its five-word shingles: the smallest id, one row of it."""
+    docs = docs.withColumn("doc_id", row_id())
     kept = minhash.near_duplicates(docs).where("kept").select("doc_id").distinct()
     # A repeated row left here would lose its text as a repeated passage.
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)

@@ -213,3 +213,13 @@ def test_repeated_passages_go_from_rows_without_an_id(spark):
     rows = [(2**60 + 1, f"one {shared}"), (None, f"two {shared}"), (2**60 + 3, "three"), (None, None)]
     kept = passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), 30).collect()
     assert Counter((r.doc_id, r.text and r.text.strip()) for r in kept) == Counter([(2**60 + 1, "one"), (None, "two"), (2**60 + 3, "three"), (None, None)])
+
+
+def test_rows_without_an_id_are_neither_lost_nor_kept_twice(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(20)) for name in "abc"]
+    rows = [(None, texts[0]), (5, texts[0]), (7, texts[0]), (None, texts[1]), (None, texts[1]), (9, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r.doc_id, r.component_id, r.kept) for r in minhash.near_duplicates(docs).collect()]
+    assert len(found) == 6 and {(None, 5, False), (5, 5, True), (7, 5, False), (9, 9, True)} <= set(found)
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == texts and {5, 9} < {r.doc_id for r in kept}
