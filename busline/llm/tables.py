@@ -41,3 +41,9 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     path = shared_folder(frame.sparkSession, name)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def shards_of(texts: DataFrame, size: int) -> int:
+    """How many shards of about `size` bytes of text a table needs, so that they don't grow with it."""
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(1, -(-total // size))

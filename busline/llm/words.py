@@ -61,12 +61,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Words:
     """The words of a batch of texts: `hashes`, byte positions `starts` and `ends`, and `bounds`.
 
-    Words bounds[i] up to bounds[i + 1] are those of text i.
+    Words bounds[i] up to bounds[i + 1] are those of text i. `spaces` tells of each byte value whether it
+    lies between words.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False) -> None:
+    def __init__(self, texts: pa.Array, lower: bool = False, spaces: np.ndarray = _SPACE) -> None:
         self.raw, text_bounds = text_bytes(texts)
-        solid = ~_SPACE[self.raw]
+        solid = ~spaces[self.raw]
         edge = np.zeros(len(solid) + 1, bool)
         edge[text_bounds] = True
         first, last = solid.copy(), solid.copy()
