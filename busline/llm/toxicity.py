@@ -95,16 +95,21 @@ def toxic_words(documents: DataFrame, labelled: DataFrame) -> Column:
         at = np.minimum(np.searchsorted(known, stem), len(known) - 1)
         return np.where(known[at] == stem, weights[at], 0.0)
 
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series, langs: pd.Series) -> pd.Series:
-        stem, owner = stems(pa.array(texts, pa.string(), from_pandas=True))
-        weight, lang = weighed(stem, general), langs.to_numpy(object)[owner]
+    def sums(texts: pa.Array, langs: np.ndarray) -> np.ndarray:
+        stem, owner = stems(texts)
+        weight, lang = weighed(stem, general), langs[owner]
         for name, model in special.items():
             own = np.flatnonzero(lang == name)
             weight[own] = np.maximum(weight[own], weighed(stem[own], model))
         hit = weight > 0
         times = pd.DataFrame({"owner": owner[hit], "stem": stem[hit], "weight": weight[hit]}).groupby(["owner", "stem"])["weight"].agg(["first", "size"])
         sums = np.bincount(times.index.get_level_values("owner").to_numpy(np.int64), times["first"] * (1 + np.log(times["size"])), len(texts))
-        return pd.Series(sums / (np.bincount(owner, minlength=len(texts)) + 20) ** 0.25)
+        return sums / (np.bincount(owner, minlength=len(texts)) + 20) ** 0.25
+
+    @F.pandas_udf("double")
+    def scored(texts: pd.Series, langs: pd.Series) -> pd.Series:
+        columns = [pa.array(c, pa.string(), from_pandas=True) for c in (texts, langs)]
+        parts = in_parts(pa.RecordBatch.from_arrays(columns, ["text", "lang"]), 0, 1 << 22)
+        return pd.Series(np.concatenate([np.zeros(0), *(sums(p.column(0), p.column(1).to_pandas().to_numpy(object)) for p in parts)]))
 
     return scored("text", "lang")
