@@ -36,7 +36,7 @@ from busline.llm.words import Words, from_planes, in_parts, mixed, to_planes
 LONGEST, LEAST_COUNT, PER_LANGUAGE = 4, 30, 2000
 # A phrase is left to a longer one that has this percentage of its occurrences.
 ABSORBED = 80
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 8 << 20
 _BETWEEN_PIECES = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 _BETWEEN_WORDS = _BETWEEN_PIECES | np.isin(np.arange(256), [9, 32])
 _FILTER = 1 << 16
