@@ -314,7 +314,11 @@ def running_concat(messages: DataFrame, size: str = "1 minute", grace="1 second"
 
 def late_records(messages: DataFrame, size: str = "1 minute", grace="1 second") -> DataFrame:
     """Messages dropped as late from their tumbling window, with the stream time they missed."""
-    records = with_stream_time(messages.select("value", "ts", "partition", "offset"))
+    return late_for_windows(with_stream_time(messages.select("value", "ts", "partition", "offset")), size, grace)
+
+
+def late_for_windows(records: DataFrame, size: str, grace: str | int) -> DataFrame:
+    """The non-null records, with their `stream_time`, that come too late for their window."""
     window = F.window("ts", size)
     return (
         records.where(F.col("value").isNotNull())

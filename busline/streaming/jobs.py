@@ -20,13 +20,14 @@ Every job writes through a checkpoint, so a stopped job restarts where it left o
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from busline.functions.json import decode_log_entry, encode_json, is_object, windowed_key
+from busline.functions.json import decode_delivery, decode_log_entry, encode_json, is_object, windowed_key
 from busline.functions.time import duration_us
 from busline.operators.deliveries import (
     batch_items,
@@ -36,8 +37,11 @@ from busline.operators.deliveries import (
     request_reject_reason,
 )
 from busline.operators.lateness import expired, with_stream_time
-from busline.plans.messages import PROCESSED_SUFFIX, print_line
+from busline.operators.windows import assign_windows
+from busline.plans.messages import PROCESSED_SUFFIX, late_for_windows, print_line
+from busline.schemas import DELIVERY_FIELDS
 from busline.streaming.delay import RELEASED, DelayedDelivery
+from busline.streaming.state import growing_lists, open_sessions, running_fold, with_clock
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -63,9 +67,13 @@ def start(
     available_now: bool = True,
     name: str | None = None,
     state_partitions: int | None = None,
+    wall_clock: bool = False,
 ) -> StreamingQuery:
     """Start a streaming query with a checkpoint; `each_batch` writes through foreachBatch.
 
+    With `available_now` it ends when it has read what is there. A query whose timers follow the
+    `wall_clock` would go on for as long as any is set, so it then runs a single micro-batch.
+
     `state_partitions` fixes the number of shuffle and state-store partitions of a new query (a
     query keeps the number it started with in its checkpoint). It is applied to the query's own
     copy of the session settings, taken at start, and the session's value is restored afterwards.
@@ -74,7 +82,7 @@ def start(
     if name:
         writer = writer.queryName(name)
     if available_now:
-        writer = writer.trigger(availableNow=True)
+        writer = writer.trigger(once=True) if wall_clock else writer.trigger(availableNow=True)
     if each_batch is not None:
         writer = writer.foreachBatch(each_batch)
     elif path is None:
@@ -101,25 +109,27 @@ def per_row(action: Callable[[Row], None]) -> Callable[[DataFrame, int], None]:
     return run
 
 
-def committed(spark, path: str) -> bool:
-    """True when a Spark write to `path` has committed (its _SUCCESS marker exists)."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 def append_batches(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """A foreachBatch writer that stores each micro-batch under its batch id.
 
-    A batch replayed after a restart finds its folder already committed and is skipped, so output
-    is neither lost nor repeated, and nothing is deleted. An attempt that died before committing
-    left only temporary files, which readers ignore.
+    A batch is written to a hidden folder first and then given its name in one step. So a batch that is
+    replayed after a restart is either there as a whole and skipped, or not there at all, and output is
+    neither lost nor repeated. What an attempt that died has left stays hidden, or is hidden now if it
+    lacks the marker of a finished write; nothing is deleted.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        target = f"{path.rstrip('/')}/batch_id={batch_id}"
-        if committed(batch.sparkSession, target):
+        spark, root = batch.sparkSession, path.rstrip("/")
+        place = spark._jvm.org.apache.hadoop.fs.Path
+        target, attempt = place(f"{root}/batch_id={batch_id}"), f"{root}/_attempt-{batch_id}-{uuid4().hex}"
+        files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(place(target, "_SUCCESS")):
             return
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").format(fmt).save(target)
+        if files.exists(target):
+            files.rename(target, place(f"{attempt}-unfinished"))
+        batch.withColumn("batch_id", F.lit(batch_id)).write.format(fmt).save(attempt)
+        if not files.rename(place(attempt), target):
+            raise OSError(f"cannot rename {attempt} to {target}")
 
     return run
 
@@ -355,11 +365,14 @@ def due_from_batches(source: DataFrame, as_of: Column | None = None) -> tuple[Da
 
 
 def delayed_releases(
-    source: DataFrame, event_time: bool = False, tick_ms: int = 1000, watermark: str = "0 seconds"
+    source: DataFrame, event_time: bool = False, tick_ms: int = 1000, watermark: str = "0 seconds",
+    remember: str = "1 day", taken_over: DataFrame | None = None,
 ) -> DataFrame:
     """Releases of the delayed delivery: one row per released version, keyed by uuid.
 
     With `event_time` the watermark drives timers (deterministic replays); otherwise the wall clock.
+    A copy of a version counts once if it lands within `remember` of the release. `taken_over` is what an
+    earlier job held (`delay.held_versions`), for the first start of its successor.
     The session must use the RocksDB state store provider (see `use_rocksdb`).
     """
     if event_time:
@@ -379,10 +392,11 @@ def delayed_releases(
         "ts",
     )
     released = held.groupBy("uuid").transformWithStateInPandas(
-        statefulProcessor=DelayedDelivery(tick_ms=tick_ms, event_time=event_time),
+        statefulProcessor=DelayedDelivery(tick_ms, event_time, duration_us(remember) // 1000),
         outputStructType=RELEASED,
         outputMode="Append",
         timeMode="EventTime" if event_time else "ProcessingTime",
+        initialState=None if taken_over is None else taken_over.groupBy("uuid"),
     )
     return released.select(
         "uuid",
@@ -401,6 +415,57 @@ def use_rocksdb(spark) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
+# ---------------------------------------------------------------- record by record, as the table jobs
+
+
+def in_windows(source: DataFrame, size: str, grace: str | int | None = None, slide: str | None = None) -> DataFrame:
+    """A stream's records in their windows, without copies and late ones, by the clock of their partition."""
+    return assign_windows(with_clock(source), size, slide, grace)
+
+
+def running_counts(source: DataFrame, size: str = "10 seconds", grace: str | int | None = None) -> DataFrame:
+    """The count that each record reaches in its value's window: equal messages of one micro-batch give 1, 2, 3."""
+    kept = in_windows(source, size, grace).where(F.col("value").isNotNull())
+    counted = running_fold(kept, ["value", "window_start", "window_end"], "running_count long", (0,), lambda count, record: (count[0] + 1,))
+    return counted.select("partition", "offset", "value", "window_start", "running_count")
+
+
+def running_concat(source: DataFrame, size: str = "1 minute", grace: str | int | None = "1 second") -> DataFrame:
+    """The accumulated concatenation after each record of its value's window."""
+    running = F.repeat("value", F.col("running_count").cast("int")).alias("running")
+    return running_counts(source, size, grace).select("partition", "offset", "value", "window_start", running)
+
+
+def late_records(source: DataFrame, size: str = "1 minute", grace: str | int = "1 second") -> DataFrame:
+    """The records that windows of `size` drop as late, by the clock of their partition."""
+    return late_for_windows(with_clock(source), size, grace)
+
+
+def log_sessions(source: DataFrame, gap: str = "15 seconds", retention: str = "24 hours") -> DataFrame:
+    """Every change of the sessions of equal log lines, open ones included; a count of 0 takes one back."""
+    readable = with_clock(source).where(is_object(decode_log_entry(F.col("value"))))
+    sessions = open_sessions(readable, "value", gap, retention)
+    entry = F.struct(decode_log_entry(F.col("value"))["message"].alias("message"))
+    entries = F.array_repeat(entry, F.col("count").cast("int")).alias("entries")
+    return sessions.select(F.col("value").alias("key"), "session_start", "session_end", entries, "count")
+
+
+def queue_lists(
+    source: DataFrame, size: str = "2 minutes", slide: str = "1 minute", grace: str | int | None = None
+) -> DataFrame:
+    """Each queue's whole batch per hopping window whenever it grows; only new deliveries are written to state."""
+    parsed = in_windows(source, size, grace, slide).withColumn("_d", decode_delivery(F.col("value")))
+    items = parsed.where(is_object(F.col("_d")) & F.col("_d.queue").isNotNull())
+    fields = [F.col(f"_d.{name}") for name in DELIVERY_FIELDS]
+    rows = items.select("ts", "partition", "offset", "window_start", "window_end", *fields)
+    lists = growing_lists(rows, ["queue", "window_start", "window_end"], DELIVERY_FIELDS)
+    return lists.select(
+        "*",
+        windowed_key(F.col("queue"), F.col("window_start"), F.col("window_end")).alias("window_key"),
+        encode_json(F.col("items")).alias("batch_json"),
+    )
+
+
 # ---------------------------------------------------------------- observing a running job
 
 

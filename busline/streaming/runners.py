@@ -146,6 +146,6 @@ def delayed_delivery(
     )
     rejected = jobs.request_rejects(source, ["null_value", "not_object", "missing_uuid"])
     return (
-        jobs.start(record, _ckpt(checkpoint_root, "releases"), path=out, fmt="json", **kw),
+        jobs.start(record, _ckpt(checkpoint_root, "releases"), path=out, fmt="json", wall_clock=not event_time, **kw),
         jobs.start(rejected, _ckpt(checkpoint_root, "release-rejects"), path=rejects_out, **kw),
     )
