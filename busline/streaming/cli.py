@@ -1,56 +1,59 @@
-"""Start a running job from the command line: it publishes a record (key, JSON value) per result.
+"""Start running jobs from the command line: they publish a record (key, JSON value) per result.
 
     python -m busline.streaming.cli <job> <input> <output> <checkpoint folder> [--brokers host:port] [--once]
+    python -m busline.streaming.cli all <landing folder> <output> <checkpoint folder> [--once]
 
-Input and output are folders, or topics if `--brokers` is given. The job runs until it is stopped, or
-with `--once` until it has read all that is there; started again, it goes on where it left off.
+Input and output are folders, or topics if `--brokers` is given. A job runs until it is stopped, or with
+`--once` until it has read all that is there; started again, it goes on where it left off. `all` starts
+every job on its topic of the landing folder, and with `--once` reports what each has read and published.
+`held` shows what a delayed delivery still holds, from its checkpoint folder:
+
+    python -m busline.streaming.cli held <checkpoint folder>
 """
 
 from __future__ import annotations
 
 import argparse
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from busline.functions.json import encode_json
 from busline.session import build_session
 from busline.sources.broker import broker_records, publish_stream
 from busline.sources.topics import kafka_topic, stream_topic
 from busline.streaming import jobs
-
-# What each job sends for a stream of records, and its output mode.
-JOBS: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
-    "mark_processed": (lambda s: jobs.marked(s).select("key", encode_json(F.struct("value")).alias("value")), "append"),
-    "log_batches": (lambda s: jobs.log_batches(s).selectExpr("window_key as key", "batch_json as value"), "update"),
-    "delivery_batches": (lambda s: jobs.queue_batches(s).selectExpr("window_key as key", "batch_json as value"), "update"),
-    "due_deliveries": (lambda s: jobs.due_from_batches(s)[0].selectExpr("uuid as key", "result_json as value"), "append"),
-}
+from busline.streaming.catalog import JOBS, report, start_all, start_job
+from busline.streaming.delay import pending_requests
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=[*sorted(JOBS), "all", "held"])
     parser.add_argument("input")
-    parser.add_argument("output")
-    parser.add_argument("checkpoint")
+    parser.add_argument("output", nargs="?")
+    parser.add_argument("checkpoint", nargs="?")
     parser.add_argument("--brokers")
     parser.add_argument("--once", action="store_true")
     args = parser.parse_args(argv)
-    if args.brokers and args.once:
-        parser.error("--once reads folders only")
+    if args.job != "held" and not args.checkpoint:
+        parser.error("name an output and a checkpoint folder")
+    if args.brokers and (args.once or args.job in ("all", "held")):
+        parser.error("--once, all and held read folders only")
     spark = build_session()
-    results, mode = JOBS[args.job]
-    if args.brokers:
-        records = results(kafka_topic(spark, args.brokers, args.input))
+    if args.job == "held":
+        pending_requests(spark, args.input).show(1000, truncate=False)
+    elif args.job == "all":
+        for query in start_all(spark, args.input, args.output, args.checkpoint, args.once).values():
+            query.awaitTermination()
+        report(spark, args.input, args.output).orderBy("job").show(len(JOBS), truncate=False)
+    elif args.brokers:
+        job = JOBS[args.job]
+        if job.rocksdb:
+            jobs.use_rocksdb(spark)
+        records = job.results(kafka_topic(spark, args.brokers, args.input))
         sent = broker_records(records, args.output, F.col("key"), F.col("value"))
-        query = publish_stream(sent, args.brokers, args.checkpoint, mode)
+        publish_stream(sent, args.brokers, args.checkpoint, job.mode).awaitTermination()
     else:
-        records = results(stream_topic(spark, args.input))
-        writer = jobs.append_batches(args.output)
-        query = jobs.start(records, args.checkpoint, mode, each_batch=writer, available_now=args.once)
-    query.awaitTermination()
+        start_job(args.job, stream_topic(spark, args.input), args.output, args.checkpoint, args.once).awaitTermination()
 
 
 if __name__ == "__main__":

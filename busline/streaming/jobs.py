@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from busline.functions.json import decode_delivery, decode_log_entry, encode_json, is_object, windowed_key
-from busline.functions.time import duration_us
+from busline.functions.time import US_PER_DAY, duration_us
 from busline.operators.deliveries import (
     batch_items,
     batch_rejects,
@@ -139,9 +139,12 @@ def append_batches(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int]
 
 def with_landing_time(source: DataFrame) -> DataFrame | None:
     """A folder's stream with the time `_landed` of each record's file; None for a broker's topic,
-    which gives every offset once and needs no removal of copies."""
+    which gives every offset once and needs no removal of copies.
+
+    Some stores give no time, or 0, which Spark would take for late from the first record on."""
+    least = F.timestamp_micros(F.lit(US_PER_DAY))
     try:
-        return source.select("*", F.col("_metadata.file_modification_time").alias("_landed"))
+        return source.select("*", F.greatest(F.col("_metadata.file_modification_time"), least).alias("_landed"))
     except AnalysisException:
         return None
 

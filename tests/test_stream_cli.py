@@ -18,8 +18,8 @@ from tests.test_streaming import source, write_batches
     ("job", "value", "sent"),
     [
         ("mark_processed", "x", {"value": "x - Processed"}),
-        ("log_batches", '{"message":"m"}', [{"message": "m"}]),
-        ("due_deliveries", '[{"uuid":"u","time":"2024-01-01T00:00:00"}]', {"uuid": "u", "time": "2024-01-01T00:00:00"}),
+        ("log_batches_10s", '{"message":"m"}', [{"message": "m"}]),
+        ("due_deliveries_from_batches", '[{"uuid":"u","time":"2024-01-01T00:00:00"}]', {"uuid": "u", "time": "2024-01-01T00:00:00"}),
     ],
 )
 def test_started_again_a_job_publishes_new_records_only(spark, scratch_dir, job, value, sent):
