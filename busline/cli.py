@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import argparse
 
-from busline.plans import batches, deliveries, messages, publishing, topics
+from busline.plans import batches, corrections, deliveries, messages, producers, publishing, topics
 from busline.plans.outputs import write_results
 from busline.session import build_session
 
@@ -73,6 +73,12 @@ JOBS = {
     "partition_profile": topics.partition_profile_job,
     "lateness_quantiles": topics.approx_lateness_quantiles,
     "outgoing_records": publishing.outgoing_records,
+    "silent_producers": producers.silent_producers,
+    "collapse_repeated_messages": producers.collapse_repeated_messages,
+    "message_templates_daily": producers.message_templates_daily,
+    "restate_final_windows": corrections.restate_final_windows,
+    "resubmit_misdated_deliveries": corrections.resubmit_misdated_deliveries,
+    "lost_batch_deliveries": corrections.lost_batch_deliveries,
 }
 
 

@@ -8,24 +8,32 @@ row per (file, split) supplies how many lines come before the split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from busline.functions.json import decode_delivery, is_object
 
 
+PLACES = ("file", "_split")
+
+
+def placed_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Lines of the text files under `path` with their `file` and the start of the `_split` they were read in."""
+    raw = reader.option("lineSep", "\n").option("encoding", "UTF-8").text(path)
+    return raw.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_split"))
+
+
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files under `path`: `file`, `line_no` (1-based per file), `value`,
     plus any partition columns discovered from the folder names."""
-    raw = spark.read.option("lineSep", "\n").option("encoding", "UTF-8").text(path)
-    extra = [c for c in raw.columns if c != "value"]
-    lines = raw.select(
-        "value",
-        *extra,
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_id"),
-    )
+    return numbered(placed_lines(spark.read, path))
+
+
+def numbered(placed: DataFrame) -> DataFrame:
+    """Numbers the lines of whole files, from `placed_lines`; a micro-batch of a stream holds whole files too."""
+    extra = [c for c in placed.columns if c not in ("value", *PLACES)]
+    lines = placed.withColumn("_id", F.monotonically_increasing_id())
     splits = lines.groupBy("file", "_split").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first_id")
     )

@@ -5,11 +5,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from busline.functions.json import encode_json, windowed_key
+from busline.sources.jsonl import import_deliveries, numbered, placed_lines
 from busline.streaming import jobs
 
 
@@ -122,6 +123,18 @@ def delivery_batches(
     )
 
 
+def imported_requests(
+    spark: SparkSession, path: str, out: str, rejects_out: str, checkpoint_root: str, **kw
+) -> StreamingQuery:
+    """Import delivery requests from JSON-lines files as they land, each file once; rejected lines aside."""
+
+    def write(lines: DataFrame, batch_id: int) -> None:
+        for rows, folder in zip(import_deliveries(numbered(lines)), (out, rejects_out)):
+            jobs.append_batches(folder)(rows, batch_id)
+
+    return jobs.start(placed_lines(spark.readStream, path), _ckpt(checkpoint_root, "import"), each_batch=write, **kw)
+
+
 def due_deliveries(
     source: DataFrame, out: str, rejects_out: str, checkpoint_root: str, as_of: Column | None = None, **kw
 ) -> tuple[StreamingQuery, StreamingQuery]:

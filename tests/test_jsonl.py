@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from busline.streaming import runners
 from busline.sources.jsonl import import_deliveries, numbered_lines
 
 
@@ -39,3 +40,15 @@ def test_line_numbers_across_splits(spark, scratch_dir):
     assert uuids[("a.jsonl", 2)] == "a1"
     assert ("a.jsonl", 1) not in uuids and ("a.jsonl", 12) not in uuids
     assert reasons == {"empty_line", "not_object"}
+
+
+def test_files_that_land_later_are_imported_once(spark, scratch_dir):
+    """The lines are made up."""
+    folder, out, bad = (os.path.join(scratch_dir, name) for name in ("in", "out", "bad"))
+    os.makedirs(folder)
+    for number, text in enumerate(['{"uuid":"a"}\n\n{"uuid":"b"}', 'oops\n{"uuid":"c"}\n']):
+        with open(os.path.join(folder, f"{number}.jsonl"), "w", encoding="utf-8") as file:
+            file.write(text)
+        runners.imported_requests(spark, folder, out, bad, scratch_dir).awaitTermination()
+    assert sorted((r["uuid"], r["line_no"]) for r in spark.read.parquet(out).collect()) == [("a", 1), ("b", 3), ("c", 2)]
+    assert sorted((r["reason"], r["line_no"]) for r in spark.read.parquet(bad).collect()) == [("empty_line", 2), ("not_object", 1)]
