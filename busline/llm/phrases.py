@@ -36,7 +36,9 @@ from busline.llm.words import Words, from_planes, in_parts, mixed, to_planes
 LONGEST, LEAST_COUNT, PER_LANGUAGE = 4, 30, 2000
 # A phrase is left to a longer one that has this percentage of its occurrences.
 ABSORBED = 80
-SHARD_BYTES = 8 << 20
+SHARD_BYTES, SLICE_BYTES = 8 << 20, 2 << 20
+# What a task hands over at a time.
+ENTRIES = 1 << 17
 _BETWEEN_PIECES = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 _BETWEEN_WORDS = _BETWEEN_PIECES | np.isin(np.arange(256), [9, 32])
 _FILTER = 1 << 16
@@ -96,20 +98,25 @@ def frequent_runs(documents: DataFrame, least: int) -> DataFrame:
     shards = shards_of(documents, SHARD_BYTES)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for batch in batches for part in in_parts(batch, 2)):
+        for batch in (part for batch in batches for part in in_parts(batch, 2, SLICE_BYTES)):
             runs, docs = Runs(batch.column(2), _languages(batch.column(1))), batch.column(0).to_numpy()
-            sums = [(hashes, weights, docs[runs.owner[places]]) for hashes, places, weights in _flows(runs)]
+            sums = [(hashes, weights.astype(np.int32), docs[runs.owner[places]]) for hashes, places, weights in _flows(runs)]
             if not sums:
                 continue
             hashes, weights, docs = map(np.concatenate, zip(*sums))
-            shard = (hashes % np.uint64(shards)).astype(np.int64)
+            del runs, sums
+            shard = (hashes % np.uint64(shards)).astype(np.int32)
             order = np.argsort(shard, kind="stable")
-            cuts, rows = np.searchsorted(shard[order], np.arange(shards + 1)), []
-            for number in np.flatnonzero(np.diff(cuts)).tolist():
+            cuts, rows, entries = np.searchsorted(shard[order], np.arange(shards + 1)), [], 0
+            filled = np.flatnonzero(np.diff(cuts)).tolist()
+            for number in filled:
                 own = order[cuts[number] : cuts[number + 1]]
-                rows.append((number, to_planes(hashes[own]), to_planes(weights[own].astype(np.int32)), to_planes(docs[own])))
-            kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(zip(*rows), kinds)], ["shard", "hashes", "times", "docs"])
+                rows.append((number, to_planes(hashes[own]), to_planes(weights[own]), to_planes(docs[own])))
+                entries += len(own)
+                if entries >= ENTRIES or number == filled[-1]:
+                    kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(zip(*rows), kinds)], ["shard", "hashes", "times", "docs"])
+                    rows, entries = [], 0
 
     def counted(shard: pd.DataFrame) -> pd.DataFrame:
         hashes = np.concatenate([from_planes(p, np.uint64) for p in shard["hashes"]])
@@ -131,7 +138,7 @@ def with_texts(frequent: DataFrame, documents: DataFrame) -> DataFrame:
     """`lang`, `phrase`, `size` and `times` of frequent runs, read from the documents that were kept with them."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for batch in batches for part in in_parts(batch, 1)):
+        for batch in (part for batch in batches for part in in_parts(batch, 1, SLICE_BYTES)):
             languages = _languages(batch.column(0))
             runs, found = Runs(batch.column(1), languages), []
             wanted = batch.column(2).flatten()
