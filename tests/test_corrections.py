@@ -95,7 +95,7 @@ def test_lost_items(spark):
 def test_misdated_requests(spark):
     times = {
         "2024-02-30T10:00:00": "2024-03-01T10:00:00", "  2024-3-4T5:6:7.123Z": "2024-03-04T05:06:07", "2024-13-01T25:61:61": "2025-01-02T02:02:01",
-        "soon": None, "2024-03-04 10:00:00": None, "1582-12-31T23:59:59": None, "1582-12-31T24:00:00": "1583-01-01T00:00:00",
+        "soon": None, "2024-03-04 10:00:00": None, "1582-12-31T23:59:59Z": None, "1582-12-31T24:00:00": "1583-01-01T00:00:00",
         "9999-12-31T23:59:60": None, "9" * 40 + "-01-01T00:00:00": None, "2024-03-04T10:00:00+03:00": "2024-03-04T10:00:00", None: None,
     }
     rows = [(None, json.dumps({"uuid": str(i), "time": t}), dt.datetime(2024, 3, 4), 0, i) for i, t in enumerate(times)]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from busline.functions.time import utc_instant
 from busline.plans import deliveries, messages
-from busline.streaming import delay, jobs, runners
+from busline.streaming import delay, jobs, runners, state
 from tests.rows import at, envelope
 from tests.test_streaming import source, write_batches
 
@@ -117,3 +117,17 @@ def test_an_unfinished_micro_batch_is_written_again(spark, scratch_dir):
     for _ in range(2):
         jobs.append_batches(out)(frame, 0)
     assert rows_of(spark.read.parquet(out), "id") == [(0,), (1,), (2,)]
+
+
+def test_a_callers_fold_keeps_only_its_accumulator(spark, scratch_dir, landed):
+    table = landed(["a", "bbb", None])
+    step = lambda seen, record: (seen[0] + 1, max(seen[1], len(record.value or "")))
+    keys = ["key", "window_start"]
+    fold = lambda rows: state.running_fold(rows, keys, "records long, longest long", (0, 0), step, every_record=False)
+    results = updates(spark, scratch_dir, fold(jobs.in_windows(source(spark, scratch_dir), "1 minute")))
+    last = results.groupBy(*keys).agg(F.max_by(F.struct("records", "longest"), "batch_id").alias("r")).select(*keys, "r.*")
+    expected = table.groupBy("key", F.window("ts", "1 minute").start.alias("window_start")).agg(
+        F.count("*").alias("records"), F.coalesce(F.max(F.length("value")), F.lit(0)).alias("longest")
+    )
+    assert rows_of(last, *last.columns) == rows_of(expected, *last.columns)
+    assert spark.read.format("statestore").option("path", os.path.join(scratch_dir, "ckpt-a")).option("operatorId", 0).option("stateVarName", "accumulator").load().count() == expected.count()
