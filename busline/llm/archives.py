@@ -6,9 +6,11 @@ The declared lengths alone part the records. Of each one the converter makes a W
 identifier, a timestamp, a type and digests; of captures with equal payloads the first is written as
 a response and the others as revisits of it, without the payload.
 
-Archives are rows of `path` and `content`, as Spark's binaryFile reader gives them, gzipped or not. A
-record whose declared length passes the end of its file is left out, as is what follows it there.
-Empty payloads are payloads like others.
+Archives are rows of `path` and `content`, as Spark's binaryFile reader gives them, gzipped or not.
+Records without an HTTP header, such as those of DNS, become resources: whole, with their own content
+type, and never revisits. A record whose header can't be read, or whose declared length passes the end of
+its file, hides where the next begins: `unreadable_records` lists it, and what follows it there is left
+out. Empty payloads are payloads like others.
 """
 
 from __future__ import annotations
@@ -17,7 +19,6 @@ import gzip
 import re
 from base64 import b32encode
 from collections.abc import Iterator
-from datetime import UTC, datetime
 from hashlib import md5, sha1
 from uuid import UUID
 
@@ -25,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RECORD = "record_id string, url string, ip string, date string, http binary, payload binary, payload_digest string"
+RECORD = "record_id string, url string, ip string, date string, content_type string, http binary, payload binary, payload_digest string"
+UNREADABLE = "path string, place long, header string"
 _FIELDS_AFTER_URL = {b"1": 4, b"2": 9}
 _BATCH_BYTES = 1 << 23
 
@@ -38,8 +40,8 @@ def _digest(data: bytes) -> str:
     return b32encode(sha1(data).digest()).decode()
 
 
-def _arc_captures(path: str, content: bytes) -> Iterator[tuple]:
-    """The records of an ARC file but the first, which describes the file."""
+def _arc_captures(path: str, content: bytes, unreadable: bool = False) -> Iterator[tuple]:
+    """The records of an ARC file but the first, which describes the file; or the one that can't be read."""
     data, at, fields = _plain(content), 0, 0
     while at < len(data):
         end = data.find(b"\n", at)
@@ -48,17 +50,21 @@ def _arc_captures(path: str, content: bytes) -> Iterator[tuple]:
             continue
         line = data[at:end].rstrip(b"\r")
         parts = line.rsplit(b" ", fields or line.count(b" "))
-        body, begin = end + 1 + int(parts[-1]), end + 1
-        if end < 0 or body > len(data):
+        begin, body = end + 1, end + 1 + int(parts[-1]) if parts[-1].isdigit() else -1
+        known = fields or _FIELDS_AFTER_URL.get(data[begin : max(body, 0)].split(b" ", 1)[0])
+        dated = not fields or (len(parts) > fields and re.fullmatch(rb"\d{14}", parts[2]))
+        if end < 0 or not begin <= body <= len(data) or not known or not dated:
+            if unreadable:
+                yield path, at, line.decode(errors="replace")
             return
-        if not fields:
-            fields = _FIELDS_AFTER_URL[data[begin:body].split(b" ", 1)[0]]
-        else:
-            http, _, payload = data[begin:body].partition(b"\r\n\r\n")
-            date = datetime.strptime(parts[2].decode(), "%Y%m%d%H%M%S").replace(tzinfo=UTC)
+        if fields and not unreadable:
+            block = data[begin:body]
+            http, _, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+            date = b"%b-%b-%bT%b:%b:%bZ" % tuple(parts[2][a:b] for a, b in ((0, 4), (4, 6), (6, 8), (8, 10), (10, 12), (12, 14)))
             name = str(UUID(bytes=md5(f"{path} {at}".encode()).digest(), version=4))
-            yield name, parts[0].decode(errors="replace"), parts[1].decode(), date.strftime("%Y-%m-%dT%H:%M:%SZ"), http, payload, _digest(payload)
-        at = body
+            url, ip, when, kind = (p.decode(errors="replace") for p in (parts[0], parts[1], date, parts[3]))
+            yield name, url, ip, when, kind, http, payload, _digest(payload)
+        fields, at = known, body
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -85,28 +91,41 @@ def arc_captures(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInArrow(captured, RECORD)
 
 
+def unreadable_records(archives: DataFrame) -> DataFrame:
+    """The record at which the reading of an archive had to stop: `path`, `place` in the file and `header` line."""
+    schema = pa.schema([("path", pa.string()), ("place", pa.int64()), ("header", pa.string())])
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [r for p, c in zip(batch.column(0).to_pylist(), batch.column(1)) for r in _arc_captures(p, c.as_py(), unreadable=True)]
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
+
+    return archives.select("path", "content").mapInArrow(listed, UNREADABLE)
+
+
 def with_revisits(captures: DataFrame, order: Column) -> DataFrame:
     """Adds `refers_to`: the `record_id` of the first capture, by `order`, with the same payload; null for that one."""
-    firsts = captures.groupBy("payload_digest").agg(F.min(F.struct(order.alias("place"), "record_id"))["record_id"].alias("first"))
-    first = F.when(F.col("first") != F.col("record_id"), F.col("first"))
+    answer = F.length("http") > 0
+    firsts = captures.groupBy("payload_digest").agg(F.min(F.when(answer, F.struct(order.alias("place"), "record_id")))["record_id"].alias("first"))
+    first = F.when(answer & (F.col("first") != F.col("record_id")), F.col("first"))
     return captures.join(firsts, "payload_digest").withColumn("refers_to", first).select(*captures.columns, "refers_to")
 
 
 def write_warc(captures: DataFrame, path: str) -> None:
-    """Writes captures as gzipped WARC files, a response or revisit record each."""
+    """Writes captures as gzipped WARC files, a response, revisit or resource record each."""
 
     def record(row: dict) -> bytes:
         again = row["refers_to"]
-        block = row["http"] + b"\r\n\r\n" + (b"" if again else row["payload"])
+        block = row["http"] + b"\r\n\r\n" + (b"" if again else row["payload"]) if row["http"] else row["payload"]
         fields = {
-            "WARC-Type": "revisit" if again else "response",
+            "WARC-Type": "revisit" if again else "response" if row["http"] else "resource",
             "WARC-Record-ID": f"<urn:uuid:{row['record_id']}>",
             "WARC-Date": row["date"],
             "WARC-Target-URI": row["url"],
             "WARC-IP-Address": row["ip"],
             "WARC-Payload-Digest": f"sha1:{row['payload_digest']}",
             "WARC-Block-Digest": f"sha1:{_digest(block)}",
-            "Content-Type": "application/http; msgtype=response",
+            "Content-Type": "application/http; msgtype=response" if row["http"] else row["content_type"],
             "Content-Length": str(len(block)),
         }
         if again:
@@ -131,7 +150,8 @@ def _warc_records(content: bytes) -> Iterator[tuple]:
     while (head := data.find(b"\r\n\r\n", at)) > 0:
         fields = {k.lower(): v.decode(errors="replace") for k, v in _FIELD.findall(data[at:head])}
         end = head + 4 + int(fields[b"content-length"])
-        http, _, payload = data[head + 4 : end].partition(b"\r\n\r\n")
+        block = data[head + 4 : end]
+        http, _, payload = block.partition(b"\r\n\r\n") if fields[b"content-type"].startswith("application/http") else (b"", b"", block)
         again = fields.get(b"warc-refers-to")
         lengths = {k.lower(): v for k, v in _FIELD.findall(http)}
         size = int(lengths.get(b"content-length", len(payload))) if again else len(payload)

@@ -97,7 +97,10 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, multiple: fl
     sources' sizes are gathered, one row each; documents never are. Rows of one doc_id go together.
     """
     spark = documents.sparkSession
-    hashed = documents.withColumn("order", F.xxhash64("doc_id", F.lit(seed)))
+    # The caller's other columns travel in one of their own, apart from the names used here.
+    own = ["doc_id", "source", "size"]
+    others = [F.struct(*[F.col(c) for c in documents.columns if c not in own]).alias("row")] if set(documents.columns) - set(own) else []
+    hashed = documents.select(*own, *others, F.xxhash64("doc_id", F.lit(seed)).alias("order"))
     keys = written(hashed.select("source", "size", "order"), "mixing-keys")
     # A part is a range of hashes, so that no length of a hot source is sorted in one task.
     parts = keys.groupBy("source", "size", F.shiftright("order", 56).alias("part")).agg(F.count("*").alias("documents"))
@@ -125,7 +128,7 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, multiple: fl
     chosen = _joined(hashed, _joined(plan, last, ["source", "size"], "left"), ["source", "size"], "left")
     copies = F.coalesce("passes", F.lit(0)) + F.coalesce(F.col("order") <= F.col("last"), F.lit(False)).cast("long")
     return _joined(chosen.withColumn("copies", copies), per_source, ["source"], "left").select(
-        *documents.columns, "source_size", "target", "copies"
+        *[F.col(c) if c in own else F.col("row")[c].alias(c) for c in documents.columns], "source_size", "target", "copies"
     )
 
 

@@ -110,6 +110,12 @@ def test_mix_meets_targets(documents):
         assert abs((own["copies"] * own["size"]).sum() - target) <= min(abs(s - target) for s in sums) + 1
 
 
+def test_mix_leaves_the_callers_columns(spark):
+    rows = [(i, "a", 5, f"o{i}", i, f"p{i}") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, order string, last long, part string")
+    assert sorted(tuple(r)[:6] for r in mixing.mix(docs).collect()) == rows
+
+
 def test_budget_is_filled_exactly():
     lengths, counts = np.array([3, 7, 50, 400]), np.array([10, 10, 100, 5])
     for budget in (0, 3, 1234, 6999, 7100):

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from busline.llm import chats
-from busline.llm.archives import arc_captures, read_warc, with_revisits, write_warc
+from busline.llm.archives import arc_captures, read_warc, unreadable_records, with_revisits, write_warc
 from busline.llm.vectors import near_duplicate_vectors
 
 
@@ -69,3 +69,18 @@ def test_vector_links_equal_brute_force(spark):
         for i, others in near.items():
             group[i] = min([group[i], *(group[j] for j in others)])
     assert found == {i: (len(near.get(i, [])), group[i]) for i in found}
+
+
+def test_arc_records_that_are_not_http_or_not_readable(spark, tmp_path):
+    """The captures are made up: two equal DNS answers, then a length that is no number."""
+    about = b"1 0 Test\nURL IP-address Archive-date Content-type Archive-length\n\n"
+    opened = b"filedesc://x 0.0.0.0 20240304000000 text/plain %d\n%b" % (len(about), about)
+    answer = b"\ndns:a 192.0.2.1 20240304000000 text/dns 9\n1.2.3.4\r\n"
+    broken = b"\nhttp://b 192.0.2.1 20240304000000 text/html many\nHTTP/1.1 200 OK\r\n\r\nx"
+    files = [("good.arc", opened + answer), ("bad.arc", opened + answer + broken), ("cut.arc", opened + answer[:-3]), ("none.arc", b"")]
+    archives = spark.createDataFrame([(p, bytearray(c)) for p, c in files], "path string, content binary")
+    write_warc(with_revisits(arc_captures(archives), F.col("date")), str(tmp_path / "warc"))
+    rows = read_warc(spark, str(tmp_path / "warc")).collect()
+    assert [(r["record_type"], bytes(r["payload"]), r["payload_bytes"]) for r in rows] == [("resource", b"1.2.3.4\r\n", 9)] * 2
+    listed = {r["path"]: r["header"].split()[-1] for r in unreadable_records(archives).collect()}
+    assert listed == {"bad.arc": "many", "cut.arc": "9"}
