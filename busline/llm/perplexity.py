@@ -13,8 +13,9 @@ words are weighed too, for each language; see `toxicity`. Their threshold is the
 margin. Without labelled toxic texts both scores are 0.
 
 No task needs the model or the corpus as a whole. Documents are turned into blocks of trigrams with
-the documents that hold them; the blocks are dealt to shards by trigram, joined there with that
-shard's log-probabilities, and each document's sums from all shards are added up.
+the documents that hold them, each split into shards by trigram. Marks of the labelled documents come to
+their blocks, never the texts to the labels. For the scores, groups of blocks meet one shard of the
+log-probabilities at a time, and each document's sums from all shards are added up.
 
 Texts of fewer than 40 characters say too little to be judged by their characters, so only their words
 are. Empty and null texts have no scores and are kept. Null is a language of its own; a language with fewer than ten held-out
@@ -28,6 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,8 @@ FEWEST_HELD_OUT = 10
 CLEARLY_LIKELIER = 1.0
 HELD_OUT_FIFTH = 0
 SHARDS = 32
+# Blocks hold about 2 MB of text; so many of them are scored in one task for each shard.
+BLOCK_BYTES, BLOCKS_IN_GROUP = 1 << 21, 256
 # Marks before and after a text: Unicode's noncharacters, which texts do not hold.
 _START, _END = "\ufdd0", "\ufdd1"
 _BITS, _MASK = 21, (1 << 21) - 1
@@ -79,11 +83,15 @@ def _unpacked(packed: bytes, count: int) -> np.ndarray:
     return from_planes(pa.decompress(packed, 4 * count, "zstd", asbytes=True), np.int32)
 
 
+_BLOCK = "block long, shard int, ids binary, grams binary, sizes binary, steps binary, times binary"
+
+
 def _blocks(documents: DataFrame) -> DataFrame:
     """Blocks of documents: per shard its trigrams, in how many documents each is, which, and how often."""
 
     def blocked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for batch in batches for part in in_parts(batch, 1, 1 << 21)):
+        first = TaskContext.get().partitionId() << 32
+        for block, batch in enumerate((part for batch in batches for part in in_parts(batch, 1, BLOCK_BYTES)), first):
             ids, rows = to_planes(batch.column(0).to_numpy(zero_copy_only=False)), []
             grams, owner, times = _trigrams(batch.column(1).to_pylist())
             shard = (grams ^ (grams >> _BITS) ^ (grams >> 2 * _BITS)) % SHARDS
@@ -91,11 +99,11 @@ def _blocks(documents: DataFrame) -> DataFrame:
                 own = np.flatnonzero(shard == number)
                 distinct, sizes = np.unique(grams[own], return_counts=True)
                 steps = np.diff(owner[own], prepend=0)
-                rows.append((number, ids, to_planes(distinct), to_planes(sizes.astype(np.int32)), _packed(steps), _packed(times[own])))
-            kinds = [pa.int32(), *[pa.binary()] * 5]
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(zip(*rows), kinds)], ["shard", "ids", "grams", "sizes", "steps", "times"])
+                rows.append((block, number, ids, to_planes(distinct), to_planes(sizes.astype(np.int32)), _packed(steps), _packed(times[own])))
+            kinds = [pa.int64(), pa.int32(), *[pa.binary()] * 5]
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(zip(*rows), kinds)], ["block", "shard", "ids", "grams", "sizes", "steps", "times"])
 
-    return documents.select("doc_id", "text").mapInArrow(blocked, "shard int, ids binary, grams binary, sizes binary, steps binary, times binary")
+    return documents.select("doc_id", "text").mapInArrow(blocked, _BLOCK)
 
 
 def _opened(row: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -105,22 +113,36 @@ def _opened(row: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
     return from_planes(row.ids, np.int64), grams, gram, np.cumsum(_unpacked(row.steps, len(gram))), _unpacked(row.times, len(gram))
 
 
+def _grams(blocks: DataFrame) -> DataFrame:
+    """Every trigram of the blocks, once."""
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for grams in (packed for batch in batches for packed in batch.column(0).to_pylist()):
+            yield pa.RecordBatch.from_arrays([pa.array(from_planes(grams, np.int64))], ["gram"])
+
+    return blocks.select("grams").mapInArrow(opened, "gram long").distinct()
+
+
 def _counted(blocks: DataFrame, labelled: DataFrame) -> DataFrame:
-    """How often each trigram occurs in `labelled` documents, toxic or not; each shard learns which those are."""
-    chosen = labelled.select(F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1))).alias("shard"), "doc_id", "toxic")
+    """How often each trigram occurs in `labelled` documents, toxic or not."""
 
-    def counted(mine: pd.DataFrame, ids: pd.DataFrame) -> pd.DataFrame:
-        groups = {toxic: np.sort(group.to_numpy()) for toxic, group in ids.groupby("toxic")["doc_id"]}
-        parts = [pd.DataFrame({"toxic": np.zeros(0, bool), "gram": np.zeros(0, np.int64), "n": np.zeros(0, np.int64)})]
-        for row in mine.itertuples():
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            ids = from_planes(row["ids"], np.int64)
+            yield pa.RecordBatch.from_pydict({"block": np.full(len(ids), row["block"]), "place": np.arange(len(ids), dtype=np.int32), "doc_id": ids})
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for row in (row for batch in batches for row in batch.itertuples()):
             docs, grams, gram, owner, times = _opened(row)
-            for toxic, group in groups.items():
-                own = np.isin(docs, group)[owner]
+            for toxic, marked in ((False, row.usual), (True, row.toxic)):
+                own = np.isin(np.arange(len(docs)), marked)[owner]
                 n = np.bincount(gram[own], times[own], len(grams)).astype("int64")
-                parts.append(pd.DataFrame({"toxic": toxic, "gram": grams[n > 0], "n": n[n > 0]}))
-        return pd.concat(parts).groupby(["toxic", "gram"], as_index=False)["n"].sum()
+                yield pd.DataFrame({"toxic": toxic, "gram": grams[n > 0], "n": n[n > 0]})
 
-    return blocks.groupBy("shard").cogroup(chosen.groupBy("shard")).applyInPandas(counted, "toxic boolean, gram long, n long")
+    known = blocks.where("shard = 0").select("block", "ids").mapInArrow(places, "block long, place int, doc_id long").join(labelled, "doc_id")
+    marks = known.groupBy("block").agg(*[F.collect_list(F.when(c, F.col("place"))).alias(n) for n, c in (("toxic", F.col("toxic")), ("usual", ~F.col("toxic")))])
+    counts = blocks.join(marks, "block").mapInPandas(counted, "toxic boolean, gram long, n long")
+    return counts.groupBy("toxic", "gram").agg(F.sum("n").alias("n"))
 
 
 def _order(counts: DataFrame, context: Column, name: str) -> tuple[DataFrame, DataFrame]:
@@ -165,9 +187,6 @@ def scores(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     blocks = written(_blocks(documents), "trigram-blocks")
     counts = written(_counted(blocks, labelled), "trigram-counts")
 
-    def distinct(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"gram": np.unique(np.concatenate([from_planes(g, np.int64) for g in rows["grams"]]))})
-
     def summed(mine: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         known, parts = known.sort_values("gram"), []
         for row in mine.itertuples():
@@ -178,7 +197,7 @@ def scores(documents: DataFrame, labelled: DataFrame) -> DataFrame:
             parts.append(pd.DataFrame({"doc_id": docs, **sums, "n": n.astype("int64")})[n > 0])
         return pd.concat(parts) if parts else pd.DataFrame({"doc_id": [], "logp": [], "likelier": [], "n": []})
 
-    wanted = blocks.select("shard", "grams").groupBy("shard").applyInPandas(distinct, "gram long")
+    wanted = written(_grams(blocks), "trigrams")
     gram = F.col("gram")
     shard = (gram.bitwiseXOR(F.shiftright(gram, _BITS)).bitwiseXOR(F.shiftright(gram, 2 * _BITS)) % SHARDS).cast("int")
     usual, toxic = counts.where("not toxic"), counts.where("toxic")
@@ -188,7 +207,10 @@ def scores(documents: DataFrame, labelled: DataFrame) -> DataFrame:
         known = known.join(log_probabilities(toxic, wanted).withColumnRenamed("logp", "toxic_logp"), "gram")
         known = known.select("gram", "logp", F.when(more > CLEARLY_LIKELIER, more).otherwise(0.0).alias("likelier"))
     known = written(known.withColumn("shard", shard), "trigram-logs")
-    sums = blocks.groupBy("shard").cogroup(known.groupBy("shard")).applyInPandas(summed, "doc_id long, logp double, likelier double, n long")
+    groups = -(-blocks.where("shard = 0").count() // BLOCKS_IN_GROUP)
+    known = known.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(max(groups, 1) - 1))))
+    dealt = blocks.withColumn("part", F.pmod(F.xxhash64("block"), F.lit(max(groups, 1))).cast("int"))
+    sums = dealt.groupBy("part", "shard").cogroup(known.groupBy("part", "shard")).applyInPandas(summed, "doc_id long, logp double, likelier double, n long")
     return sums.groupBy("doc_id").agg(
         F.exp(-F.sum("logp") / F.sum("n")).alias("perplexity"), (F.sum("likelier") / F.sqrt(F.sum("n"))).alias("toxicity"), F.sum("n").alias("n")
     )

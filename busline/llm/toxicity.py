@@ -8,6 +8,9 @@ spaces, a stem starts at every character.
 
 A text's score sums the weights of its stems, a repeated one by the logarithm of its count. Long
 texts gather more by chance, so the sum is divided by the fourth root of the number of words.
+
+Weights are learnt from all labelled documents up to about `LEARNT` toxic and as many others, and from a
+random sample of that size where there are more. Their ids then fit into every task, so no text is shuffled.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from busline.llm.words import LOWER, in_parts, text_bytes
 
 STEM_BYTES = 6
 LEAST_WEIGHT = 0.5
+LEARNT = 100_000
 _LETTER = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 # The first lead byte of characters that take three bytes or more.
 _WIDE = 0xE0
@@ -67,6 +71,13 @@ def _counted(labelled: DataFrame) -> DataFrame:
     return rows.groupBy("lang", "stem").agg(F.sum("toxic").alias("toxic"), F.sum("usual").alias("usual"))
 
 
+def _sample(labelled: DataFrame, size: int) -> DataFrame:
+    """About `size` toxic and `size` other documents at most, chosen by a hash of their ids."""
+    totals = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic"), size / max(size, totals.get(True, 0))).otherwise(size / max(size, totals.get(False, 0)))
+    return labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < share * (1 << 30))
+
+
 def _weights(counts: DataFrame) -> pd.DataFrame:
     """`lang`, `stem` and `weight` of the stems that tell toxic documents from others."""
     totals = counts.where("stem = 0").select(F.col("lang").alias("of"), F.col("toxic").alias("all_toxic"), F.col("usual").alias("all_usual"))
@@ -77,12 +88,13 @@ def _weights(counts: DataFrame) -> pd.DataFrame:
     return weighed.select("lang", "stem", weight.alias("weight")).where(F.col("weight") > LEAST_WEIGHT).orderBy("stem").toPandas()
 
 
-def toxic_words(documents: DataFrame, labelled: DataFrame) -> Column:
+def toxic_words(documents: DataFrame, labelled: DataFrame, learnt: int = LEARNT) -> Column:
     """How toxic the words of `documents` are, learnt from those whose `doc_id` is in `labelled`, `toxic` or trusted.
 
     A stem weighs what it does in the text's language or in all together, whichever is more.
     """
-    counts = written(_counted(documents.join(labelled.select("doc_id", "toxic"), "doc_id")), "stem-counts")
+    sample = _sample(labelled.select("doc_id", "toxic"), learnt)
+    counts = written(_counted(documents.select("doc_id", "lang", "text").join(F.broadcast(sample), "doc_id")), "stem-counts")
     together = counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("usual").alias("usual")).withColumn("lang", F.lit(None).cast("string"))
     arrays = lambda rows: (rows["stem"].to_numpy(np.int64), rows["weight"].to_numpy(np.float64))
     general = arrays(_weights(together))
