@@ -43,6 +43,19 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose `doc_id` is among `ids`; most others are left out before anything is shuffled.
+
+    The ids set bits of a map of at most 2 MB, which every task gets. Past some ten million ids it lets
+    more rows through to the join, which decides.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 24))
+    bit = F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))")
+    marks = ids.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(bit.alias("marks"))
+    probed = rows.withColumn("place", place).join(F.broadcast(marks), F.expr("word = shiftright(place, 6) and getbit(marks, cast(place & 63 as int)) = 1"), "left_semi")
+    return probed.drop("place").join(ids, "doc_id", "left_semi")
+
+
 def shards_of(texts: DataFrame, size: int) -> int:
     """How many shards of about `size` bytes of text a table needs, so that they don't grow with it."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
