@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import zlib
@@ -15,7 +16,7 @@ import corpus_pipeline
 from busline.llm import minhash, mixing, packing, passages, perplexity, token_counts
 from busline.llm.byte_bpe import ByteBpe
 from busline.llm.fingerprints import Prefixes, common_extension, fingerprint_of, likeness_of
-from busline.llm.tables import tokenizer_definition
+from busline.llm.tables import tokenizer_definition, with_ids
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
@@ -229,3 +230,40 @@ def test_rows_without_an_id_are_neither_lost_nor_kept_twice(spark):
     assert len(found) == 6 and {(None, 5, False), (5, 5, True), (7, 5, False), (9, 9, True)} <= set(found)
     kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
     assert sorted(r.text for r in kept) == texts and {5, 9} < {r.doc_id for r in kept}
+
+
+def plain_perplexity(trusted, text):
+    """Interpolated modified Kneser-Ney over three characters, one text at a time."""
+    grams = lambda t: ["".join(g) for g in zip(*(f"\ufdd0\ufdd0{t}\ufdd1"[i:] for i in range(3)))]
+    counts = [Counter(g for t in trusted for g in grams(t))]
+    counts += [Counter(g[1:] for g in counts[0])]
+    counts += [Counter(g[1:] for g in counts[1])]
+
+    def chance(gram, order):
+        if order == 3:
+            return 1 / (len(counts[2]) + 1)
+        of = Counter(counts[order].values())
+        n = [of[i] + 1 for i in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        cuts = [min(i + 0.95, max(0.05, i + 1 - (i + 2) * y * n[i + 1] / n[i])) for i in range(3)]
+        same = [c for g, c in counts[order].items() if g[:-1] == gram[:-1]]
+        rest = sum(cuts[min(c, 3) - 1] for c in same) / sum(same) if same else 1.0
+        own = counts[order][gram]
+        return (own - cuts[min(own, 3) - 1] if own else 0) / max(1, sum(same)) + rest * chance(gram[1:], order + 1)
+
+    return math.exp(-sum(math.log(chance(g, 0)) for g in grams(text)) / len(grams(text)))
+
+
+def test_perplexity_equals_a_plain_model(spark):
+    draw = random.Random(8)
+    texts = ["".join(draw.choices("abcde é", [9, 5, 3, 2, 1, 4, 1], k=draw.randint(1, 90))) for _ in range(40)] + ["zzz", "a"]
+    docs = spark.createDataFrame([*enumerate(texts), (50, ""), (51, None)], "doc_id long, text string")
+    labelled = spark.createDataFrame([(i, False) for i in range(20)] + [(99, False)], "doc_id long, toxic boolean")
+    found = {r.doc_id: r.perplexity for r in perplexity.scores(docs, labelled).collect()}
+    assert found == pytest.approx({i: plain_perplexity(texts[:20], t) for i, t in enumerate(texts)})
+
+
+def test_rows_with_ids_are_exactly_those_listed(spark):
+    rows = spark.range(-500, 3000).selectExpr("nullif(id, 7) as doc_id", "'text' as text")
+    ids = spark.range(-500, 3000, 13).selectExpr("id as doc_id")
+    assert sorted(r.doc_id for r in with_ids(rows, ids).collect()) == [i for i in range(-500, 3000, 13) if i != 7]
