@@ -56,3 +56,18 @@ def offset_gaps(ids: DataFrame, partition_cols=("topic", "partition"), bucket_si
         (F.col("_next") - 1).alias("gap_end"),
         (F.col("_next") - F.col("offset") - 1).alias("missing"),
     )
+
+
+def with_position_reached(
+    ids: DataFrame, positions: DataFrame, partition_cols=("topic", "partition"), offset: str = "offset"
+) -> DataFrame:
+    """Add `reached`: the largest position of the partition's consumers at or below the record's offset.
+
+    It is null below all positions. A consumer at position p has yet to read exactly the records with
+    `reached` >= p, so records can be counted once for all consumers. `positions` has one row per consumer
+    and partition; the lists made from it are broadcast and don't grow with the records.
+    """
+    part = list(partition_cols)
+    known = F.broadcast(positions.groupBy(*part).agg(F.collect_set("position").alias("_positions")))
+    reached = F.array_max(F.filter("_positions", lambda p: p <= F.col(offset)))
+    return ids.join(known, part, "left").withColumn("reached", reached).drop("_positions")

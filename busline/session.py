@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -31,3 +34,13 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     Streaming checkpoints and derived tables belong there, never in a machine-local folder.
     """
     return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+
+
+def result_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for tables that a job writes on its way, on storage that all executors share."""
+    root = checkpoint_root(spark)
+    if root:
+        return f"{root.rstrip('/')}/{name}-{uuid4().hex}"
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.mkdtemp(prefix=f"{name}-")
