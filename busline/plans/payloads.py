@@ -19,11 +19,14 @@ def _no_number(name: str):
 
 
 def json_paths(text: str) -> set[tuple[str, str]]:
-    """Path and type of every value in a JSON text; empty unless the whole text is one valid JSON value."""
+    """Path and type of every value in a JSON text; empty unless the whole text is one valid JSON value.
+
+    Texts nested deeper than Python's reader goes (thousands of levels) are taken for invalid.
+    """
     try:
         # Objects come as tuples of pairs, so repeated names all count. Numbers are never computed.
         whole = json.loads(text, object_pairs_hook=tuple, parse_int=float, parse_constant=_no_number)
-    except ValueError:
+    except (ValueError, RecursionError):
         return set()
     found, waiting = set(), [("$", whole)]
     while waiting:

@@ -93,7 +93,7 @@ def test_json_paths():
         ("$", "array"), ("$[]", "object"), ("$[].a", "number"), ("$[].a", "string"), ("$[]", "null"), ("$[]", "array"), ("$[][]", "boolean"),
     }
     assert payloads.json_paths("9" * 5000) == {("$", "number")}
-    for text in ("", " ", "NaN", "-Infinity", "{a: 1}", "{'a': 1}", "01", "1 2", "[1,]", '"\t"', "﻿1", " 1", "[" * 9):
+    for text in ("", " ", "NaN", "-Infinity", "{a: 1}", "{'a': 1}", "01", "1 2", "[1,]", '"\t"', "﻿1", " 1", "[" * 9, "[" * 200_000):
         assert payloads.json_paths(text) == set(), text
 
 
