@@ -103,6 +103,24 @@ def test_a_copy_after_the_release_is_not_released_again(spark, scratch_dir):
     assert rows_of(updates(spark, new, stream), "uuid", "offset", "released_at") == [("a", 4, at(61)), ("b", 1, at(401))]
 
 
+def test_requests_that_share_a_bucket_are_released_each_at_its_time(spark, scratch_dir):
+    """State grows by buckets, not by ids; the successor may use another number of them."""
+    jobs.use_rocksdb(spark)
+    rows = [(None, request(f"u{i % 40}", 100 + 2 * i), i, 0, i) for i in range(60)] + [(None, '{"uuid":"u3"}', 70, 0, 60), (None, "[]", 200, 0, 61)]
+    later = [(None, request("u5", 300), 210, 0, 62), (None, "[]", 2000, 0, 63)]
+    write_batches(spark, scratch_dir, [rows[:30], rows[20:], []])
+    stream = jobs.delayed_releases(source(spark, scratch_dir), event_time=True, buckets=2)
+    columns = ["uuid", "offset", "released_at"]
+    first = rows_of(updates(spark, scratch_dir, stream), *columns)
+    checkpoint = os.path.join(scratch_dir, "ckpt-a")
+    assert spark.read.format("statestore").option("path", checkpoint).option("stateVarName", "versions").load().count() <= 2
+    new = os.path.join(scratch_dir, "new")
+    write_batches(spark, new, [later, []])
+    stream = jobs.delayed_releases(source(spark, new), event_time=True, taken_over=delay.held_versions(spark, checkpoint), buckets=3)
+    table = deliveries.delayed_releases(envelope(spark, rows + later), utc_instant("2024-01-01 00:33:20"))
+    assert first and sorted(first + rows_of(updates(spark, new, stream), *columns)) == rows_of(table, *columns)
+
+
 def test_a_run_by_the_wall_clock_ends(spark, scratch_dir):
     write_batches(spark, scratch_dir, [[(None, request("future", 10**9), 1, 0, 0)]])
     queries = runners.delayed_delivery(source(spark, scratch_dir), os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "rejects"), scratch_dir)
