@@ -71,6 +71,16 @@ def test_sessions_appear_while_open_and_end_at_the_table_result(spark, scratch_d
     assert changes.where("batch_id = 0").count() > 0
 
 
+def test_sessions_of_many_texts_share_a_bucket(spark, scratch_dir, landed):
+    table = landed(['{"message":"m"}', '{"message":"n"}', '{"message":1}'], step=7)
+    changes = updates(spark, scratch_dir, state.open_sessions(state.with_clock(source(spark, scratch_dir)), "value", "15 seconds", buckets=1))
+    last = changes.groupBy("value", "session_start").agg(F.max_by(F.struct("session_end", "count"), "batch_id").alias("s"))
+    expected = messages.log_sessions(table).select("key", "session_start", "session_end", "count")
+    assert rows_of(last.select("value", "session_start", "s.*").where("count > 0"), "value", "session_start", "session_end", "count") == rows_of(expected, *expected.columns)
+    held = spark.read.format("statestore").option("path", os.path.join(scratch_dir, "ckpt-a")).option("operatorId", 0).option("stateVarName", "sessions").load()
+    assert held.count() == 1
+
+
 def test_batches_grow_to_the_table_result(spark, scratch_dir, landed):
     table = landed(['{"uuid":"u","queue":"q"}', '{"uuid":"v","queue":"q","time":"soon"}', '{"queue":"r"}', "[]"])
     lists = updates(spark, scratch_dir, jobs.queue_lists(source(spark, scratch_dir)))
