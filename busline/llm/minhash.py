@@ -36,6 +36,7 @@ from busline.llm.words import Words, in_parts, mixed
 SHINGLE_WORDS = 5
 PERCENT = 80
 BANDS, ROWS = 32, 4
+SLICE_BYTES = 1 << 21
 _SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32)[:, None]
 
 
@@ -91,7 +92,7 @@ def signatures(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salts = np.arange(BANDS, dtype=np.uint64) << np.uint64(32)
-        for batch in (part for batch in batches for part in in_parts(batch, 1)):
+        for batch in (part for batch in batches for part in in_parts(batch, 1, SLICE_BYTES)):
             counts, digests, bands, sketches = [], [], [], []
             for shingles in shingle_sets(batch.column(1), size):
                 counts.append(len(shingles))
@@ -117,7 +118,7 @@ def sets_of(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """The whole shingle sets of the documents whose `doc_id` is among `ids`."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for batch in batches for part in in_parts(batch, 1)):
+        for batch in (part for batch in batches for part in in_parts(batch, 1, SLICE_BYTES)):
             sets = [s.view(np.int64) for s in shingle_sets(batch.column(1), size)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 

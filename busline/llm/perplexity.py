@@ -60,8 +60,8 @@ def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     present = np.zeros(int(points.max(initial=0)) + 1, bool)
     present[points] = True
     letters = np.flatnonzero(present)
-    small = (np.cumsum(present) - 1)[points]
-    keys = small[:-2].copy()
+    small = (np.cumsum(present, dtype=np.int32) - 1)[points]
+    keys = small[:-2].astype(np.int64)
     for factor, digit in ((len(letters), small[1:-1]), (len(letters), small[2:]), (len(texts), text[2:])):
         keys *= factor
         keys += digit

@@ -8,10 +8,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+BATCH_BYTES = 8 << 20
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def in_small_batches(spark: SparkSession) -> None:
+    """From now on, Python tasks of this session get about 8 MB of rows at a time, unless it has a limit of its own.
+
+    By default 10,000 rows go together, up to 64 MB of long texts, of which both sides hold several copies.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if limit not in spark.conf.getAll:
+        spark.conf.set(limit, BATCH_BYTES)
+
+
 def row_id() -> Column:
     """The `doc_id`, or for rows without one a number made from the text, from 2^62 on: equal texts share it."""
     made = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))

@@ -29,6 +29,7 @@ from busline.llm.words import LOWER, in_parts, text_bytes
 STEM_BYTES = 6
 LEAST_WEIGHT = 0.5
 LEARNT = 100_000
+SLICE_BYTES = 1 << 21
 _LETTER = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 # The first lead byte of characters that take three bytes or more.
 _WIDE = 0xE0
@@ -57,7 +58,7 @@ def _counted(labelled: DataFrame) -> DataFrame:
     """Per language and stem, how many `toxic` and `usual` documents hold it; stem 0 counts all documents."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for batch in batches for part in in_parts(batch, 1)):
+        for batch in (part for batch in batches for part in in_parts(batch, 1, SLICE_BYTES)):
             stem, owner = stems(batch.column(1))
             held = pd.DataFrame({"stem": np.append(stem, np.zeros(batch.num_rows, np.int64)), "owner": np.append(owner, np.arange(batch.num_rows))})
             held = held.drop_duplicates()
@@ -118,10 +119,9 @@ def toxic_words(documents: DataFrame, labelled: DataFrame, learnt: int = LEARNT)
         sums = np.bincount(times.index.get_level_values("owner").to_numpy(np.int64), times["first"] * (1 + np.log(times["size"])), len(texts))
         return sums / (np.bincount(owner, minlength=len(texts)) + 20) ** 0.25
 
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series, langs: pd.Series) -> pd.Series:
-        columns = [pa.array(c, pa.string(), from_pandas=True) for c in (texts, langs)]
-        parts = in_parts(pa.RecordBatch.from_arrays(columns, ["text", "lang"]), 0, 1 << 22)
-        return pd.Series(np.concatenate([np.zeros(0), *(sums(p.column(0), p.column(1).to_pandas().to_numpy(object)) for p in parts)]))
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        parts = in_parts(pa.RecordBatch.from_arrays([texts, langs], ["text", "lang"]), 0, SLICE_BYTES)
+        return pa.array(np.concatenate([np.zeros(0), *(sums(p.column(0), p.column(1).to_pandas().to_numpy(object)) for p in parts)]))
 
     return scored("text", "lang")

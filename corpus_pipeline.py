@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from busline.llm import minhash, mixing, packing, passages, perplexity
-from busline.llm.tables import row_id, table, tokenizer_definition, written
+from busline.llm.tables import in_small_batches, row_id, table, tokenizer_definition, written
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose perplexity and toxicity are usual for good text of their language."""
+    in_small_batches(spark)
     docs = docs.withColumn("doc_id", row_id())
     rejected = perplexity.classified(docs, table(spark, folder, "labels")).where("not kept").select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
@@ -24,6 +25,7 @@ def of_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares at least 80 % of its five-word shingles: the smallest id, one row of it."""
+    in_small_batches(spark)
     docs = docs.withColumn("doc_id", row_id())
     kept = minhash.near_duplicates(docs).where("kept").select("doc_id").distinct()
     # A repeated row left here would lose its text as a repeated passage.
@@ -32,6 +34,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The same documents without passages of 50 words or more that occur anywhere else."""
+    in_small_batches(spark)
     kept = passages.without_repeats(docs)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
@@ -45,6 +48,7 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Where each piece of each document stands in the training sequences."""
+    in_small_batches(spark)
     return packing.pack(docs, tokenizer_definition())
 
 

@@ -9,7 +9,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -207,6 +209,23 @@ def test_likeness_counts_what_stands_between_edits():
     assert likeness_of(fingerprint_of(" ".join(words[:1000])), fingerprint_of(" ".join(words[1000:]))) < 0.05
 
 
+def test_pipeline_hands_long_texts_over_in_small_batches(spark):
+    """Each stage bounds what its Python tasks hold, however long the texts are."""
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    docs = spark.createDataFrame([(1, "one two", "en", "a", 7)], "doc_id long, text string, lang string, source string, n_chars long")
+    long_texts = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches)
+    for stage in (corpus_pipeline.without_near_duplicates, corpus_pipeline.without_repeated_passages, corpus_pipeline.packed_sequences):
+        spark.conf.unset(limit)
+        stage(spark, docs, "")
+        found = [r["size"] for r in long_texts.mapInArrow(sizes, "size long").collect()]
+        assert sum(found) >= 30_000_000 and max(found) < 9_000_000
+    spark.conf.set(limit, "1m")
+    corpus_pipeline.packed_sequences(spark, docs, "")
+    assert spark.conf.get(limit) == "1m"
+    spark.conf.unset(limit)
+
+
 def test_pipeline_keeps_a_repeated_row_once(spark):
     text = " ".join(f"word{i}" for i in range(80))
     docs = spark.createDataFrame([(1, text, 0), (1, text, 0), (2, "another text", 0)], "doc_id long, text string, n_chars long")
