@@ -55,31 +55,39 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 def _probes(documents: DataFrame, size: int, shards: int) -> DataFrame:
     """Short hashes of all rolling windows (without places), and the reference blocks that they probe."""
 
+    def dealt(ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
+        words = Words(texts)
+        hashes, whole, bounds = words.windows(size), words.whole(size), words.bounds
+        del words
+        counts = np.diff(bounds) // size
+        doc = np.repeat(np.arange(len(ids)), counts)
+        blocks = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
+        own, block = ids[doc], hashes[bounds[doc] + blocks * size]
+        hashes = hashes[whole]
+        hashes.sort()
+        again = hashes[1:][hashes[1:] == hashes[:-1]]
+        at = np.searchsorted(again, block)
+        known = again[np.minimum(at, len(again) - 1)] == block if len(again) else np.zeros(len(at), bool)
+        rows = list(_dealt(block[~known], own[~known], blocks[~known], shards, False))
+        rows += _dealt(block[known], own[known], blocks[known], shards, True)
+        # Two of each window are enough to know that it repeats.
+        few = np.ones(len(hashes), bool)
+        few[2:] = hashes[2:] != hashes[:-2]
+        hashes = hashes[few]
+        kind = np.min_scalar_type(shards)
+        shard = (hashes % np.uint64(shards)).astype(kind)
+        short = (hashes >> np.uint64(32)).astype(np.uint32)
+        del hashes
+        order = np.argsort(shard, kind="stable")
+        cuts = np.searchsorted(shard[order], np.arange(shards + 1, dtype=kind))
+        for number in np.flatnonzero(np.diff(cuts)).tolist():
+            ordered = short[order[cuts[number] : cuts[number + 1]]]
+            rows.append((number, to_planes(np.diff(ordered, prepend=np.uint32(0))), None, None, False))
+        return _batch(rows)
+
     def probed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for batch in batches for part in in_parts(batch, 1)):
-            words = Words(batch.column(1))
-            whole = np.flatnonzero(words.whole(size))
-            hashes = words.windows(size)[whole]
-            doc = np.searchsorted(words.bounds, whole, "right") - 1
-            place = whole - words.bounds[doc]
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            ordered = np.sort(hashes)
-            again = ordered[1:][ordered[1:] == ordered[:-1]]
-            block = place % size == 0
-            own, blocks = ids[doc[block]], place[block] // size
-            at = np.searchsorted(again, hashes[block])
-            known = again[np.minimum(at, len(again) - 1)] == hashes[block] if len(again) else np.zeros(len(at), bool)
-            rows = list(_dealt(hashes[block][~known], own[~known], blocks[~known], shards, False))
-            rows += _dealt(hashes[block][known], own[known], blocks[known], shards, True)
-            # Two of each window are enough to know that it repeats.
-            few = np.concatenate([ordered[:2], ordered[2:][ordered[2:] != ordered[:-2]]])
-            shard = (few % np.uint64(shards)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
-            cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-            for number in np.flatnonzero(np.diff(cuts)).tolist():
-                short = np.sort((few[order[cuts[number] : cuts[number + 1]]] >> np.uint64(32)).astype(np.uint32))
-                rows.append((number, to_planes(np.diff(short, prepend=np.uint32(0))), None, None, False))
-            yield _batch(rows)
+            yield dealt(batch.column(0).to_numpy(zero_copy_only=False), batch.column(1))
 
     return documents.select("doc_id", "text").mapInArrow(probed, _HASHED)
 
@@ -132,31 +140,37 @@ def _by_document(hashed: DataFrame, shards: int, short: bool) -> DataFrame:
 def _extended(hits: DataFrame, window: int, block: int, shards: int) -> DataFrame:
     """Hashes and places of all whole windows that hold a repeated reference block (`places`)."""
 
+    def dealt(ids: np.ndarray, texts: pa.Array, places: pa.Array) -> pa.RecordBatch:
+        words = Words(texts)
+        hit = np.zeros(len(words.hashes) + 2 * block, bool)
+        for begin, blocks in zip(words.bounds[:-1].tolist(), places.to_pylist()):
+            hit[begin + np.frombuffer(blocks, np.int32) * block] = True
+        # A window's first whole block starts up to block - 1 words after the window does.
+        sums = np.cumsum(hit, dtype=np.int32)
+        near = sums[block - 1 : block - 1 + len(words.hashes)] - np.append(np.int32(0), sums)[: len(words.hashes)] > 0
+        at = np.flatnonzero(near & words.whole(window))
+        hashes, bounds = words.windows(window)[at], words.bounds
+        del words, hit, sums, near
+        doc = np.searchsorted(bounds, at, "right") - 1
+        place, own = (at - bounds[doc]).astype(np.int32), ids[doc]
+        del at, doc
+        order = np.argsort(hashes, kind="stable")
+        same = hashes[order][1:] == hashes[order][:-1]
+        known = np.zeros(len(hashes), bool)
+        known[order] = np.append(same, False) | np.append(False, same) if len(hashes) else False
+        first = np.zeros(len(hashes), bool)
+        first[order[:1]], first[order[1:]] = True, ~same
+        del order, same
+        rows = list(_dealt(hashes[~known], own[~known], place[~known], shards, False))
+        rows += _dealt(hashes[known], own[known], place[known], shards, True)
+        # One of each known window tells the shard's others.
+        told = known & first
+        rows += [(s, h, None, None, True) for s, h, _, _, _ in _dealt(hashes[told], own[told], place[told], shards, True)]
+        return _batch(rows)
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for batch in batches for part in in_parts(batch, 1)):
-            words = Words(batch.column(1))
-            hit = np.zeros(len(words.hashes) + 2 * block, bool)
-            for begin, blocks in zip(words.bounds[:-1].tolist(), batch.column(2).to_pylist()):
-                hit[begin + np.frombuffer(blocks, np.int32) * block] = True
-            # A window's first whole block starts up to block - 1 words after the window does.
-            sums = np.cumsum(hit)
-            near = sums[block - 1 : block - 1 + len(words.hashes)] - np.append(0, sums)[: len(words.hashes)] > 0
-            at = np.flatnonzero(near & words.whole(window))
-            hashes = words.windows(window)[at]
-            doc = np.searchsorted(words.bounds, at, "right") - 1
-            place, ids = at - words.bounds[doc], batch.column(0).to_numpy(zero_copy_only=False)
-            order = np.argsort(hashes, kind="stable")
-            same = hashes[order][1:] == hashes[order][:-1]
-            known = np.zeros(len(at), bool)
-            known[order] = np.append(same, False) | np.append(False, same) if len(at) else False
-            first = np.zeros(len(at), bool)
-            first[order[:1]], first[order[1:]] = True, ~same
-            rows = list(_dealt(hashes[~known], ids[doc[~known]], place[~known], shards, False))
-            rows += _dealt(hashes[known], ids[doc[known]], place[known], shards, True)
-            # One of each known window tells the shard's others.
-            told = known & first
-            rows += [(s, h, None, None, True) for s, h, _, _, _ in _dealt(hashes[told], ids[doc[told]], place[told], shards, True)]
-            yield _batch(rows)
+            yield dealt(batch.column(0).to_numpy(zero_copy_only=False), batch.column(1), batch.column(2))
 
     return hits.select("doc_id", "text", "places").mapInArrow(hashed, _HASHED)
 

@@ -19,7 +19,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
-_SEGMENT = 1 << 20
+_SEGMENT = 1 << 16
 
 
 @cache
@@ -78,7 +78,7 @@ class Words:
         self.hashes = self._hashed(LOWER[self.raw] if lower else self.raw, solid)
 
     def _hashed(self, raw: np.ndarray, solid: np.ndarray) -> np.ndarray:
-        """Word hashes, a segment of about a million bytes at a time to bound the memory."""
+        """Word hashes, a segment of about 64 KB at a time to bound the memory."""
         out, word = np.empty(len(self.starts), np.uint64), 0
         while word < len(self.starts):
             begin = self.starts[word]
@@ -87,9 +87,9 @@ class Words:
             up, down = powers(_BYTE_BASE, int(end - begin))
             terms = (raw[begin:end].astype(np.uint64) + np.uint64(1)) * solid[begin:end] * up[: end - begin]
             at = self.starts[word:until] - begin
-            out[word:until] = np.add.reduceat(terms, at) * down[at]
+            out[word:until] = mixed(np.add.reduceat(terms, at) * down[at])
             word = until
-        return mixed(out)
+        return out
 
     def windows(self, size: int, base: int = _WORD_BASE) -> np.ndarray:
         """A hash for the `size` words from each word on; past a text's last whole window, unused."""
@@ -100,13 +100,17 @@ class Words:
             total = np.zeros(len(part) + 1, np.uint64)
             np.cumsum(part * up[: len(part)], out=total[1:])
             here = len(part) - size + 1
-            out[begin : begin + here] = (total[size : size + here] - total[:here]) * down[:here]
-        return mixed(out)
+            out[begin : begin + here] = mixed((total[size : size + here] - total[:here]) * down[:here])
+        return out
 
     def whole(self, size: int) -> np.ndarray:
         """Whether a whole window of `size` words of one text starts at each word."""
-        left = np.repeat(self.bounds[1:], np.diff(self.bounds)) - np.arange(len(self.hashes))
-        return left >= size
+        whole = np.ones(len(self.hashes), bool)
+        filled = np.diff(self.bounds) > 0
+        begins, ends = self.bounds[:-1][filled], self.bounds[1:][filled]
+        for left in range(1, size):
+            whole[np.maximum(begins, ends - left)] = False
+        return whole
 
 
 def in_parts(batch: pa.RecordBatch, texts: int, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -226,6 +227,27 @@ def test_pipeline_hands_long_texts_over_in_small_batches(spark):
     spark.conf.unset(limit)
 
 
+def test_passage_search_holds_little_beside_the_texts():
+    """What a Python task needs at most for a batch of 8 MB of texts."""
+
+    class Texts:
+        """Stands for a frame of one batch, whose function runs in this process."""
+
+        def select(self, *names):
+            return self
+
+        def mapInArrow(self, run, schema):
+            return run(iter([batch]))
+
+    numbers = np.random.default_rng(3).integers(10_000, 99_999, (2_000, 660))
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(numbers)), "text": [" ".join(map(str, row)) for row in numbers.tolist()]})
+    tracemalloc.start()
+    rows = sum(part.num_rows for part in passages._probes(Texts(), 25, 8))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 16 and peak < 100_000_000, peak
+
+
 def test_pipeline_keeps_a_repeated_row_once(spark):
     text = " ".join(f"word{i}" for i in range(80))
     docs = spark.createDataFrame([(1, text, 0), (1, text, 0), (2, "another text", 0)], "doc_id long, text string, n_chars long")
