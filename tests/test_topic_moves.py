@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from types import SimpleNamespace
 from zlib import crc32
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,23 +111,76 @@ def test_payload_fields(spark, messages, records):
     assert [r["path"] for r in payloads.fields_of(odd).orderBy("path").collect()] == ["$", "$.?"]
 
 
-def test_flood_alarms_do_not_depend_on_micro_batches(spark, scratch_dir):
-    # Made-up bursts of two producers, with pauses, late records and one without a key.
-    rows = [("ab"[i % 3 == 0], "x", i * 4 + 90 * (i // 40) - 55 * (i % 7 == 0), i % 2, i) for i in range(160)] + [(None, "x", 1, 0, 160)]
+def expected_alarms(rows, limit):
     sent, before, expected = defaultdict(list), {}, []
-    for key, _, at, partition, offset in rows[:-1]:
+    for key, _, at, partition, offset in rows:
         own = sent[partition, key]
         own.append(at)
         recent = sum(at - 60 < t <= at for t in own)
-        if recent >= 5 > before.get((partition, key), 0):
+        if recent >= limit > before.get((partition, key), 0):
             expected.append((partition, offset, key, recent))
         before[partition, key] = recent
+    return sorted(expected, key=repr)
+
+
+def test_flood_alarms_do_not_depend_on_micro_batches(spark, scratch_dir):
+    # Made-up bursts of two producers, with pauses, late records and one without a key. A third one is so
+    # busy that its times are kept by the day, by the hour and by the minute in turn.
+    rows = [("ab"[i % 3 == 0], "x", i * 4 + 90 * (i // 40) - 55 * (i % 7 == 0), i % 2, i) for i in range(160)]
+    rows += [("busy", None, 86_000 + i // 2 + 80 * (i // 60) - 3_000 * (i % 11 == 0), 0, 200 + i) for i in range(900)]
+    expected = expected_alarms(rows, 5)
+    rows.insert(160, (None, "x", 1, 0, 160))
     jobs.use_rocksdb(spark)
 
     def alarms():
         raised = jobs.record_updates(floods.flood_alarms(source(spark, scratch_dir), 5), f"{scratch_dir}/ckpt", f"{scratch_dir}/log", "append", 2)
         return rows_of(raised.select("partition", "offset", "key", "recent"))
 
-    write_batches(spark, scratch_dir, [rows[:50], rows[45:120], rows[120:]])
-    assert len(expected) > 3 and alarms() == sorted(expected, key=repr)
-    assert alarms() == sorted(expected, key=repr)
+    write_batches(spark, scratch_dir, [rows[:50], rows[45:120], rows[120:600], rows[590:]])
+    assert len(expected) > 20 and alarms() == expected
+    assert alarms() == expected
+
+
+class Held(dict):
+    """A stand-in for a map in state that counts the calls."""
+
+    calls = 0
+
+    def exists(self):
+        return bool(self)
+
+    def getValue(self, key):
+        self.calls += 1
+        return self.get(key)
+
+    def updateValue(self, key, value):
+        self.calls += 1
+        self[key] = value
+
+
+def fed(times, wide, narrow, last=None):
+    """The alarms for a producer's further record times, in seconds, with what state holds."""
+    producer = floods.RecentRecords(10, 60_000_000)
+    producer.last = SimpleNamespace(get=lambda: last, update=lambda value: None)
+    producer.wide, producer.times = wide, narrow
+    first = last[0] + 1 if last else 0
+    records = pd.DataFrame({"offset": range(first, first + len(times)), "at": [t * 1_000_000 for t in times]})
+    return [tuple(alarm) for out in producer.handleInputRows((0, "k"), iter([records]), None) for alarm in out.itertuples(index=False)]
+
+
+def test_flood_alarms_rarely_call_state():
+    """A quiet producer's day is one row in state; a busy one's rows stay short."""
+    quiet, busy = range(0, 86_400, 1_200), range(0, 36_000, 6)
+    for times, alarms, calls in ((quiet, [], 3), (busy, [(0, 9, "k", 54_000_000, 10)], 800)):
+        wide, narrow = Held(), Held()
+        assert fed(times, wide, narrow) == alarms
+        assert wide.calls + narrow.calls <= calls
+        held = [row for (row,) in [*wide.values(), *narrow.values()] if row is not None]
+        assert sorted(at // 1_000_000 for row in held for at in row) == list(times) and max(map(len, held)) <= 256
+
+
+def test_flood_alarms_go_on_from_rows_of_a_minute():
+    """A checkpoint may hold a row for each minute and no wider ones."""
+    wide, narrow = Held(), Held({(0,): ([t * 1_000_000 for t in range(50, 59)],)})
+    assert fed([60, 61], wide, narrow, last=(8, 9)) == [(0, 9, "k", 60_000_000, 10)]
+    assert not wide and narrow[(1,)] == ([60_000_000, 61_000_000],)
