running_count, running_concat: texts in short windows are numbered without a count table

Symptom: running_count wrote 325 MB and read 381 MB of shuffle for 23 MB of messages; running_concat 314 and 369 MB.
Evidence: Records were numbered per second of a window, and a table of counts put the seconds together. Most texts occur once in a window, so that table was nearly as large as the records, was shuffled three times and read all records again.
Fix: with_positions takes the longest time that a key covers. Keys that cover no more than a bucket, like texts in a window of up to a minute, are numbered in one sorted scan; a task then holds up to a minute of one text, as it did for producers and queues.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 762 -> 511 s, shuffle 3.49 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.35 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 3063 -> 1771 s, shuffle 20.84 -> 10.13 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.13 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 713 -> 524 s, shuffle 3.25 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.35 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -294,7 +294,7 @@ def window_fold(
 def running_counts(messages: DataFrame, size: str = "10 seconds", grace=None) -> DataFrame:
     """The running count each kept record reaches in its value's window, in arrival order."""
     kept = kept_in_windows(messages, size, grace)
-    numbered = with_positions(kept, ["value", "window_start"], "1 second")
+    numbered = with_positions(kept, ["value", "window_start"], span=size)
     return numbered.select(
         "partition", "offset", "value", "window_start", F.col("position").alias("running_count")
     )

@@ -33,3 +33,11 @@ def test_scans_read_only_needed_columns(spark):
     plan = physical_plan(JOBS["offset_gaps"](spark, data_dir("sf0.001")))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert schemas and all("value" not in s and "key" not in s for s in schemas), schemas
+
+
+@pytest.mark.parametrize("name", ["running_count", "running_concat"])
+def test_running_results_number_each_record_in_one_shuffle(spark, name):
+    """Texts are shuffled by their own value to drop copies and to number them, and for nothing else."""
+    plan = physical_plan(JOBS[name](spark, data_dir("sf0.001")))
+    by_text = [line for line in plan.split("\n") if re.search(r"Exchange hashpartitioning\(.*\bvalue#", line)]
+    assert len(by_text) == 2, plan
