@@ -35,6 +35,12 @@ def test_scans_read_only_needed_columns(spark):
     assert schemas and all("value" not in s and "key" not in s for s in schemas), schemas
 
 
+@pytest.mark.parametrize("name", ["message_counts_10s", "running_count", "running_concat"])
+def test_jobs_by_text_do_not_read_producers(spark, name):
+    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", physical_plan(JOBS[name](spark, data_dir("sf0.001"))))
+    assert schemas and all("key:" not in s for s in schemas), schemas
+
+
 @pytest.mark.parametrize("name", ["running_count", "running_concat"])
 def test_running_results_number_each_record_in_one_shuffle(spark, name):
     """Texts are shuffled by their own value to drop copies and to number them, and for nothing else."""
